@@ -29,7 +29,7 @@ def bridge_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     report = validate_table(events)
     write_table(report.crossJoin(count_bad_amounts(events, ["amount"])), wh, STAGING, "bridge_load_report")
     raw = land_raw(events, wh, "bridge_events")
-    staged = bridge.stage(raw, token_dimension(t.token_registry, t.price_quotes))
+    staged = bridge.stage(raw, token_dimension(t.token_registry, t.price_quotes), deduplicated=True)
     staged = write_table(staged, wh, STAGING, "bridge_events")
     merge_mart(bridge.daily_overall(staged), wh, "bridge_daily_overall")
     merge_mart(bridge.daily_by_token(staged), wh, "bridge_daily_by_token")

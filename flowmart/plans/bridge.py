@@ -45,14 +45,15 @@ def WD():
 
 # ---------------------------------------------------------------- staging
 
-def stage(events: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Typed, priced bridge events, one row per distinct log.
+def stage(events: DataFrame, tokens: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Typed, priced bridge events, one row per distinct log (pass
+    ``deduplicated=True`` for a keyed raw table to skip the key shuffle).
 
     Beyond the published staging columns it keeps ``block_number``,
     ``token_type``, ``usd`` (USD with unpriced as 0) and ``wallet`` (the
     depositor of a deposit or the withdrawer of a withdrawal).
     """
-    ev = dedup_logs(events).select(
+    ev = (events if deduplicated else dedup_logs(events)).select(
         "transaction_hash", "log_index", "block_number", "timestamp_", "amount", "sender",
         "recipient", "chain",
         F.when(F.col("entity") == DEPOSIT_ENTITY, "deposit")

@@ -131,3 +131,6 @@ SELECT date, opens, closes, adjustments, open_borrowers, close_borrowers, adjust
        coalesce(CASE WHEN g7 <> 0 THEN CAST(gross_principal AS DOUBLE) / CAST(g7 AS DOUBLE) - 1 END, 0.0) AS gross_principal_change7,
        coalesce(CASE WHEN n7 <> 0 THEN CAST(net_principal AS DOUBLE) / CAST(n7 AS DOUBLE) - 1 END, 0.0) AS net_principal_change7
 FROM x"""
+
+LENDING_REFRESH_SQL = LOANS + """
+SELECT borrower, last_date, principal, coll, interest, coll_usd, coll_ratio, liquidation_buffer, risk FROM positions"""
