@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 1_000_000
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The row count of a given dimension plan is checked once per process (keyed by
+    the plan's semantic hash), since the same registry is joined by many marts."""
+    key = (dim.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(dim) if small else dim
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on, how: str = "left",
