@@ -32,10 +32,10 @@ OFF_PEG = 0.02
 PRICE_COLUMNS = ["transaction_hash", "log_index", "pool", "ts", "price", "deviation", "pegged_reserve"]
 
 
-def dollar_pools(pools: DataFrame) -> DataFrame:
+def dollar_pools(pools: DataFrame, dollar_tokens: list[str] = DOLLAR_TOKENS) -> DataFrame:
     """Pools pairing the pegged stablecoin with a dollar token; ``peg_leg`` is its side."""
-    p0 = is_pegged_stable(0) & F.coalesce(F.col("symbol1").isin(DOLLAR_TOKENS), F.lit(False))
-    p1 = is_pegged_stable(1) & F.coalesce(F.col("symbol0").isin(DOLLAR_TOKENS), F.lit(False))
+    p0 = is_pegged_stable(0) & F.coalesce(F.col("symbol1").isin(dollar_tokens), F.lit(False))
+    p1 = is_pegged_stable(1) & F.coalesce(F.col("symbol0").isin(dollar_tokens), F.lit(False))
     return pools.where(p0 | p1).select(
         F.col("address").alias("_pool_addr"), "pool", "decimals0", "decimals1",
         F.when(p0, F.lit(0)).otherwise(F.lit(1)).alias("peg_leg"))
