@@ -207,3 +207,87 @@ SELECT date, deposits_usd, withdrawals_usd, net_flow_usd, tvl_usd FROM d2"""
 BRIDGE_REFRESH_SQL = STAGED + """
 SELECT date, deposits_usd, withdrawals_usd, deposit_count, withdrawal_count, volume_usd, net_flow_usd, tvl_usd,
        deposit_users AS deposit_wallets, withdrawal_users AS withdrawal_wallets FROM d2"""
+
+BRIDGE_DAILY_VOLUME_SQL = STAGED + """,
+v AS (
+  SELECT date, volume_usd AS volume,
+         CASE WHEN count(volume_usd) OVER w7 = 7 THEN avg(volume_usd) OVER w7 END AS volume_ma7,
+         CASE WHEN count(volume_usd) OVER w30 = 30 THEN avg(volume_usd) OVER w30 END AS volume_ma30
+  FROM d2
+  WINDOW w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w30 AS (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+)
+SELECT date, volume, volume_ma7, volume_ma30,
+       CASE WHEN lag(volume) OVER o <> 0 THEN volume / lag(volume) OVER o - 1 END AS volume_change,
+       CASE WHEN lag(volume_ma7) OVER o <> 0 THEN volume_ma7 / lag(volume_ma7) OVER o - 1 END AS ma7_change,
+       CASE WHEN lag(volume_ma30) OVER o <> 0 THEN volume_ma30 / lag(volume_ma30) OVER o - 1 END AS ma30_change,
+       coalesce(volume > (SELECT quantile_cont(volume, 0.9) FROM v), false) AS is_significant_volume
+FROM v WINDOW o AS (ORDER BY date)"""
+
+BRIDGE_WEEKLY_SQL = STAGED + """,
+wk AS (
+  SELECT CAST(date + ((7 - isodow(date)) % 7) * INTERVAL 1 DAY AS DATE) AS week_end,
+         sum(deposits_usd) AS deposits_usd, sum(withdrawals_usd) AS withdrawals_usd, sum(volume_usd) AS volume_usd,
+         sum(deposit_count + withdrawal_count) AS tx_count, arg_max(tvl_usd, date) AS tvl
+  FROM d2 GROUP BY 1
+),
+spine AS (SELECT CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end FROM wk),
+f AS (
+  SELECT s.week_end, coalesce(deposits_usd, 0.0) AS deposits_usd, coalesce(withdrawals_usd, 0.0) AS withdrawals_usd,
+         coalesce(volume_usd, 0.0) AS volume_usd, CAST(coalesce(tx_count, 0) AS BIGINT) AS tx_count,
+         last_value(tvl IGNORE NULLS) OVER (ORDER BY s.week_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tvl_usd
+  FROM spine s LEFT JOIN wk USING (week_end)
+)
+SELECT week_end, deposits_usd, withdrawals_usd, volume_usd, tx_count, tvl_usd,
+       CASE WHEN lag(volume_usd) OVER o <> 0 THEN (volume_usd - lag(volume_usd) OVER o) / lag(volume_usd) OVER o * 100 END AS volume_change,
+       CASE WHEN lag(tvl_usd) OVER o <> 0 THEN (tvl_usd - lag(tvl_usd) OVER o) / lag(tvl_usd) OVER o * 100 END AS tvl_change,
+       volume_usd / 7 AS volume_per_day
+FROM f WINDOW o AS (ORDER BY week_end)"""
+
+BRIDGE_MONTHLY_SQL = STAGED + """,
+mo AS (
+  SELECT last_day(date) AS month_end, sum(deposits_usd) AS deposits_usd, sum(withdrawals_usd) AS withdrawals_usd,
+         sum(volume_usd) AS volume_usd, sum(deposit_count + withdrawal_count) AS tx_count, arg_max(tvl_usd, date) AS tvl
+  FROM d2 GROUP BY 1
+),
+spine AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(month_end)), date_trunc('month', max(month_end)),
+                                                      INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM mo),
+f AS (
+  SELECT s.month_end, coalesce(deposits_usd, 0.0) AS deposits_usd, coalesce(withdrawals_usd, 0.0) AS withdrawals_usd,
+         coalesce(volume_usd, 0.0) AS volume_usd, CAST(coalesce(tx_count, 0) AS BIGINT) AS tx_count,
+         last_value(tvl IGNORE NULLS) OVER (ORDER BY s.month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tvl_usd
+  FROM spine s LEFT JOIN mo USING (month_end)
+)
+SELECT month_end, deposits_usd, withdrawals_usd, volume_usd, tx_count, tvl_usd,
+       CASE WHEN lag(volume_usd) OVER o <> 0 THEN (volume_usd - lag(volume_usd) OVER o) / lag(volume_usd) OVER o * 100 END AS volume_change,
+       CASE WHEN lag(tvl_usd) OVER o <> 0 THEN (tvl_usd - lag(tvl_usd) OVER o) / lag(tvl_usd) OVER o * 100 END AS tvl_change
+FROM f WINDOW o AS (ORDER BY month_end)"""
+
+BRIDGE_USER_METRICS_SQL = STAGED + """,
+roles AS (
+  SELECT depositor AS wallet, 'depositor' AS role, usd, date FROM staged WHERE depositor IS NOT NULL
+  UNION ALL SELECT withdrawer, 'withdrawer', usd, date FROM staged WHERE withdrawer IS NOT NULL
+  UNION ALL SELECT withdraw_recipient, 'withdraw_recipient', usd, date FROM staged WHERE withdraw_recipient IS NOT NULL
+),
+per AS (
+  SELECT wallet, sum(usd) AS total_usd, count(*) AS tx_count, max(usd) AS max_usd, min(date) AS first_date,
+         max(date) AS last_date FROM roles GROUP BY wallet
+),
+act AS (SELECT wallet, map_from_entries(list((role, n) ORDER BY role)) AS activity
+        FROM (SELECT wallet, role, count(*) AS n FROM roles GROUP BY wallet, role) GROUP BY wallet),
+a AS (SELECT max(date) AS d FROM staged)
+SELECT p.wallet, total_usd, total_usd / tx_count AS avg_usd, tx_count, max_usd, first_date, last_date,
+       CAST(last_date - first_date AS INTEGER) AS days_active, activity, last_date >= a.d - 30 AS active_30d,
+       CASE WHEN total_usd > 0 AND total_usd <= 1000 THEN 'Retail' WHEN total_usd > 1000 AND total_usd <= 10000 THEN 'Mid'
+            WHEN total_usd > 10000 AND total_usd <= 100000 THEN 'Large' WHEN total_usd > 100000 THEN 'Whale' END AS segment
+FROM per p JOIN act USING (wallet) CROSS JOIN a"""
+
+BRIDGE_TOKEN_USERS_SQL = STAGED + """,
+dep AS (SELECT * FROM staged WHERE type = 'deposit'),
+pu AS (SELECT symbol, depositor, sum(usd) AS t FROM dep WHERE depositor IS NOT NULL GROUP BY symbol, depositor),
+st AS (SELECT symbol, count(*) AS users, avg(t) AS avg_user_usd, quantile_cont(t, 0.5) AS median_user_usd FROM pu GROUP BY symbol),
+rk AS (SELECT symbol, usd, row_number() OVER (PARTITION BY symbol ORDER BY usd DESC, transaction_hash, log_index) AS rn FROM dep),
+conc AS (SELECT symbol, CASE WHEN sum(usd) = 0 THEN NULL ELSE sum(usd) FILTER (WHERE rn <= 10) / sum(usd) * 100 END AS top10_share
+         FROM rk GROUP BY symbol)
+SELECT s.symbol, coalesce(st.users, 0) AS users, avg_user_usd, median_user_usd, top10_share
+FROM (SELECT DISTINCT symbol FROM dep) s LEFT JOIN st USING (symbol) LEFT JOIN conc USING (symbol)"""

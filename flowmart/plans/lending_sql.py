@@ -134,3 +134,27 @@ FROM x"""
 
 LENDING_REFRESH_SQL = LOANS + """
 SELECT borrower, last_date, principal, coll, interest, coll_usd, coll_ratio, liquidation_buffer, risk FROM positions"""
+
+BORROW_WEEKLY_SQL = LOANS + """,
+wk AS (
+  SELECT CAST(date - (dayofweek(date)) * INTERVAL 1 DAY AS DATE) AS week_start, count(*) AS loans,
+         coalesce(sum(principal), 0) AS principal
+  FROM staged WHERE operation = 0 GROUP BY 1
+),
+spine AS (SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start FROM wk),
+f AS (SELECT s.week_start, CAST(coalesce(loans, 0) AS BIGINT) AS loans, coalesce(principal, 0)::DECIMAL(38,18) AS principal
+      FROM spine s LEFT JOIN wk USING (week_start))
+SELECT week_start, loans, principal,
+       sum(principal) OVER (ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(38,18) AS cumulative_principal,
+       CASE WHEN lag(principal) OVER (ORDER BY week_start) <> 0
+            THEN CAST(principal AS DOUBLE) / CAST(lag(principal) OVER (ORDER BY week_start) AS DOUBLE) - 1 END AS principal_change
+FROM f"""
+
+BORROW_SUMMARY_SQL = LOANS + """,
+o AS (SELECT * FROM staged WHERE operation = 0),
+d AS (SELECT date, sum(principal) AS p, count(*) AS n, count(DISTINCT borrower) AS b FROM o GROUP BY date)
+SELECT (SELECT CAST(avg(principal) AS DOUBLE) FROM o) AS avg_principal,
+       (SELECT quantile_cont(CAST(principal AS DOUBLE), 0.5) FROM o) AS median_principal,
+       (SELECT CAST(avg(coll) AS DOUBLE) FROM o) AS avg_coll,
+       (SELECT CAST(avg(p) AS DOUBLE) FROM d) AS avg_daily_principal,
+       (SELECT avg(n) FROM d) AS avg_daily_loans, (SELECT avg(b) FROM d) AS avg_daily_borrowers"""

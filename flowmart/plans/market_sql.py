@@ -139,3 +139,22 @@ SELECT s.stake_id, {addr('s.staker.id')} AS staker, CAST(make_timestamp(s.initia
        s.is_permanent, s.is_withdrawn
 FROM stakes s LEFT JOIN tokens k ON k.address = {addr('s.token')}
 WHERE s.initialized_at IS NOT NULL"""
+
+STAKE_EPOCH_SUMMARY_SQL = f"""WITH {DIMS},
+s AS (
+  SELECT {addr('s.staker.id')} AS staker, CAST(make_timestamp(s.initialized_at * 1000000) AS DATE) AS start_date,
+         coalesce(k.symbol, {addr('s.token')}) AS symbol, s.is_permanent,
+         {scale('s.amount', 'coalesce(k.decimals, 18)')} AS amount,
+         {scale('s.total_earned', 'coalesce(k.decimals, 18)')} AS earned
+  FROM stakes s LEFT JOIN tokens k ON k.address = {addr('s.token')} WHERE s.initialized_at IS NOT NULL
+),
+a AS (SELECT max(start_date) AS as_of FROM s),
+e AS (SELECT s.*, CAST(floor((start_date - DATE '2025-12-11') / 7) AS BIGINT) AS epoch,
+             CAST(floor((a.as_of - DATE '2025-12-11') / 7) AS BIGINT) AS cur
+      FROM s, a WHERE start_date <= a.as_of)
+SELECT epoch, symbol, CAST(DATE '2025-12-11' + CAST(epoch * 7 AS INTEGER) AS DATE) AS epoch_start,
+       CAST(DATE '2025-12-11' + CAST(epoch * 7 + 6 AS INTEGER) AS DATE) AS epoch_end,
+       count(*) AS stakes, count(DISTINCT staker) AS stakers, count(*) FILTER (WHERE coalesce(is_permanent, false)) AS permanent,
+       coalesce(sum(amount), 0)::DECIMAL(38,18) AS staked, coalesce(sum(earned), 0)::DECIMAL(38,18) AS earned,
+       epoch = any_value(cur) AS is_current, epoch = any_value(cur) - 1 AS is_last_complete
+FROM e GROUP BY epoch, symbol"""

@@ -176,3 +176,13 @@ SELECT date, volume_usd, fees_usd, swaps, users,
        avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volume_ma7,
        avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volume_ma30
 FROM d WINDOW wc AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+POOL_PROTOCOL_FEES_SQL = STATS + """,
+pf AS (SELECT pool, date, coalesce(sum(total_usd), 0.0) AS t FROM stats WHERE kind = 'fees' GROUP BY pool, date),
+d AS (SELECT date, sum(t) AS total_fees_usd, count(*) AS pools FROM pf GROUP BY date)
+SELECT date, total_fees_usd, pools,
+       avg(total_fees_usd) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS fees_ma7,
+       avg(total_fees_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS fees_ma30,
+       CASE WHEN lag(total_fees_usd) OVER (ORDER BY date) <> 0
+            THEN total_fees_usd / lag(total_fees_usd) OVER (ORDER BY date) - 1 END AS fees_growth
+FROM d"""

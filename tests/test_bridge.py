@@ -14,6 +14,11 @@ CASES = [
     (bridge.user_segments_from, bridge_sql.BRIDGE_USER_SEGMENTS_SQL, ["segment"]),
     (bridge.period_comparison_from, bridge_sql.BRIDGE_PERIOD_COMPARISON_SQL, ["period", "measure"]),
     (bridge.active_users_from, bridge_sql.BRIDGE_ACTIVE_USERS_SQL, ["period"]),
+    (bridge.daily_volume_from, bridge_sql.BRIDGE_DAILY_VOLUME_SQL, ["date"]),
+    (bridge.weekly_from, bridge_sql.BRIDGE_WEEKLY_SQL, ["week_end"]),
+    (bridge.monthly_from, bridge_sql.BRIDGE_MONTHLY_SQL, ["month_end"]),
+    (bridge.user_metrics_from, bridge_sql.BRIDGE_USER_METRICS_SQL, ["wallet"]),
+    (bridge.token_users_from, bridge_sql.BRIDGE_TOKEN_USERS_SQL, ["symbol"]),
 ]
 
 

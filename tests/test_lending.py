@@ -12,6 +12,8 @@ CASES = [
     (lending.adjustments_from, lending_sql.LOAN_ADJUSTMENTS_SQL, ["transaction_hash", "log_index", "type"]),
     (lending.borrow_daily_from, lending_sql.BORROW_DAILY_SQL, ["date"]),
     (lending.daily_from, lending_sql.LOAN_DAILY_SQL, ["date"]),
+    (lending.borrow_weekly_from, lending_sql.BORROW_WEEKLY_SQL, ["week_start"]),
+    (lending.borrow_summary_from, lending_sql.BORROW_SUMMARY_SQL, None),
 ]
 
 

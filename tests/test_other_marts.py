@@ -34,3 +34,14 @@ def test_matches_reference_sql(spark, sf01, fn, sql, key):
 
 def test_vaults_refresh_matches_reference_sql(spark, sf01, tmp_path):
     assert_same(refresh.vaults_refresh(spark, sf01, str(tmp_path)), duck(sf01), market_sql.VAULTS_REFRESH_SQL, ["date"])
+
+
+EXTRA = [
+    (pools.protocol_fees_from, pools_sql.POOL_PROTOCOL_FEES_SQL, ["date"]),
+    (staking.epoch_summary_from, market_sql.STAKE_EPOCH_SUMMARY_SQL, ["epoch", "symbol"]),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+def test_more_marts_match_reference_sql(spark, sf01, fn, sql, key):
+    assert_same(fn(spark, sf01), duck(sf01), sql, key)
