@@ -8,6 +8,8 @@ on aggregated daily series, whose size follows the calendar, not the data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmart.session import checkpoint_dir
+
 UNB = Window.unboundedPreceding
 
 
@@ -89,6 +91,26 @@ def percentile_rank(c, partition=None) -> Column:
     return F.when(col.isNotNull(), avg_rank / F.count(col).over(whole))
 
 
+def ordered_slices(df: DataFrame, order: list, slices: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, with each row's slice
+    number in ``_slice`` and an id that grows along the order within a slice in ``_id``.
+
+    Range boundaries are drawn from a sample, and a second execution of the same
+    exchange (a plan that uses it twice, or a rerun) may draw different ones. The
+    slices are therefore checkpointed once to the session's shared checkpoint
+    folder: every later use reads the same slices, and a lost executor's share is
+    read back rather than redrawn. The explicit slice count also keeps adaptive
+    execution from merging slices.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_slice", F.spark_partition_id())
+              .withColumn("_id", F.monotonically_increasing_id()))
+    return ranged.checkpoint(eager=True)
+
+
 def ordered_running_sum(df: DataFrame, value: str, order: list, out: str,
                         slices: int | None = None) -> DataFrame:
     """Running sum of ``value`` over a whole table in a total ``order``.
@@ -99,11 +121,9 @@ def ordered_running_sum(df: DataFrame, value: str, order: list, out: str,
     of all slices before it. The slice totals table has one row per slice, so
     its size is bounded by the slice count and it is broadcast.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = ordered_slices(df, order, slices)
     local = ranged.withColumn(
-        "_local", F.sum(value).over(Window.partitionBy("_slice").orderBy(*order).rowsBetween(UNB, 0))
+        "_local", F.sum(value).over(Window.partitionBy("_slice").orderBy("_id").rowsBetween(UNB, 0))
     )
     totals = ranged.groupBy("_slice").agg(F.sum(value).alias("_slice_total"))
     offsets = totals.select(
@@ -116,7 +136,7 @@ def ordered_running_sum(df: DataFrame, value: str, order: list, out: str,
     return (
         local.join(F.broadcast(offsets), "_slice")
         .withColumn(out, F.col("_local") + F.col("_offset"))
-        .drop("_slice", "_local", "_offset")
+        .drop("_slice", "_id", "_local", "_offset")
     )
 
 

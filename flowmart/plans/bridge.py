@@ -18,6 +18,7 @@ from flowmart.operators import windows as win
 from flowmart.operators.aggregates import resample_calendar, top_k_concentration
 from flowmart.operators.filters import band_upper, bucket_fixed, dedup_logs, rule_score, stack_roles
 from flowmart.operators.joins import lookup_join
+from flowmart.operators.quantiles import exact_percentiles
 from flowmart.plans.dims import DEFAULT_DECIMALS, token_dimension
 from flowmart.sources.tables import Tables
 
@@ -421,8 +422,8 @@ def token_users(staged: DataFrame, top_k: int = 10) -> DataFrame:
     per_user = deps.where(F.col("depositor").isNotNull()).groupBy("symbol", "depositor").agg(
         F.sum("usd").alias("_tot"))
     stats = per_user.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("users"), F.avg("_tot").alias("avg_user_usd"),
-        F.median("_tot").alias("median_user_usd"))
+        F.count(F.lit(1)).alias("users"), F.avg("_tot").alias("avg_user_usd")).join(
+        exact_percentiles(per_user, "_tot", {"median_user_usd": 0.5}, group=["symbol"]), "symbol", "left")
     conc = top_k_concentration(deps, "usd", top_k, ["transaction_hash", "log_index"],
                                partition=["symbol"], out="top10_share")
     symbols = deps.select("symbol").distinct()

@@ -17,6 +17,7 @@ from flowmart.operators import windows as win
 from flowmart.operators.aggregates import resample_calendar
 from flowmart.operators.filters import band_upper, dedup_logs, latest_per_key, multi_label
 from flowmart.operators.joins import exclude_keys
+from flowmart.operators.quantiles import exact_percentiles
 from flowmart.plans.dims import token_dimension
 from flowmart.sources.tables import Tables
 
@@ -251,8 +252,9 @@ def borrow_summary(loans: DataFrame) -> DataFrame:
     """One row: mean and exact median loan, mean collateral, and daily means."""
     o = _openings(loans)
     a = o.agg(F.avg("principal").cast("double").alias("avg_principal"),
-              F.median("principal").cast("double").alias("median_principal"),
-              F.avg("coll").cast("double").alias("avg_coll"))
+              F.avg("coll").cast("double").alias("avg_coll")).crossJoin(
+        exact_percentiles(o, "principal", {"median_principal": 0.5})).select(
+        "avg_principal", "median_principal", "avg_coll")
     per_day = o.groupBy("date").agg(F.sum("principal").alias("_p"), F.count(F.lit(1)).alias("_n"),
                                     F.count_distinct("borrower").alias("_b"))
     b = per_day.agg(F.avg("_p").cast("double").alias("avg_daily_principal"),
@@ -266,7 +268,8 @@ QUARTILE_BANDS = ["Low", "Med-Low", "Med-High", "High"]
 def borrow_size_bins(loans: DataFrame) -> DataFrame:
     """Openings per principal quartile band (right-closed; Low includes the minimum)."""
     o = _openings(loans).where(F.col("principal").isNotNull()).withColumn("_p", F.col("principal").cast("double"))
-    edges = o.agg(F.percentile("_p", [0.0, 0.25, 0.5, 0.75, 1.0]).alias("_q"))
+    qs = {f"_q{i}": i / 4 for i in range(5)}
+    edges = exact_percentiles(o, "_p", qs).select(F.array(*qs).alias("_q"))
     q = [F.col("_q")[i] for i in range(5)]
     banded = o.crossJoin(F.broadcast(edges)).withColumn(
         "band",

@@ -143,3 +143,37 @@ def test_bounded_broadcast_falls_back(spark):
     dim = spark.range(20)
     assert bounded_broadcast(dim, max_rows=5) is dim          # too large: left to a shuffled join
     assert bounded_broadcast(dim, max_rows=100) is not dim    # small: hinted for broadcast
+
+
+def _percentile_cases(spark):
+    # hand-built values: ties, nulls, a one-value group, a null group and one hot group
+    rows = [("hot", float(i % 97) if i % 11 else None) for i in range(3000)]
+    rows += [("one", 5.0), ("tie", 2.0), ("tie", 2.0), ("tie", 2.0), ("tie", 9.0), ("nulls", None),
+             (None, 1.0), (None, 4.0), ("neg", -3.5), ("neg", 7.25)]
+    return spark.createDataFrame(rows, "g string, x double")
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    from flowmart.operators.quantiles import exact_percentiles
+
+    df = _percentile_cases(spark)
+    fr = {"p0": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99, "p100": 1.0}
+    got = {r["g"]: r for r in exact_percentiles(df, "x", fr, group=["g"], slices=7).collect()}
+    want = {r["g"]: r for r in df.groupBy("g").agg(
+        *[F.percentile("x", p).alias(n) for n, p in fr.items()]).where(F.col("p0").isNotNull()).collect()}
+    assert set(got) == set(want)
+    for g, r in want.items():
+        for n in fr:
+            assert got[g][n] == pytest.approx(r[n], rel=1e-12, abs=1e-12), (g, n)
+
+
+def test_exact_percentiles_overall_and_empty(spark):
+    from flowmart.operators.quantiles import exact_percentiles
+
+    df = _percentile_cases(spark)
+    got = exact_percentiles(df, "x", {"m": 0.5, "q3": 0.75}, slices=5).collect()
+    want = df.agg(F.median("x").alias("m"), F.percentile("x", 0.75).alias("q3")).collect()
+    assert len(got) == 1
+    assert got[0]["m"] == pytest.approx(want[0]["m"]) and got[0]["q3"] == pytest.approx(want[0]["q3"])
+    empty = exact_percentiles(df.where("x > 1000"), "x", {"m": 0.5}).collect()
+    assert len(empty) == 1 and empty[0]["m"] is None
