@@ -50,3 +50,11 @@ def nan_to_null(c) -> Column:
     """Spark orders NaN above every number; turn it into null on entry."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+def coerce_numeric(c, default=None) -> Column:
+    """Lenient number parse of text or numbers: trimmed text that does not read as a
+    finite double (empty, words, NaN, infinity) becomes ``default`` (null when unset)."""
+    v = trimmed(_col(c).cast("string")).try_cast("double")
+    v = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return v if default is None else F.coalesce(v, F.lit(float(default)))
