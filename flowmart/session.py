@@ -1,6 +1,5 @@
 """Session settings the jobs assume, and the shared checkpoint folder."""
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -51,8 +50,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(current)
     return current
 
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the checkpoint folder for intermediate tables of one run."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{tempfile.mkdtemp(prefix='', dir=None).rsplit('/', 1)[-1]}"
