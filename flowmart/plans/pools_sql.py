@@ -177,6 +177,18 @@ SELECT date, volume_usd, fees_usd, swaps, users,
        avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volume_ma30
 FROM d WINDOW wc AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+SWAP_SUMMARY_SQL = SWAPS + """,
+t AS (SELECT sum(v) AS total_volume, sum(fz) AS total_fees, count(*) AS swaps, count(DISTINCT "user") AS users,
+             count(DISTINCT pool) AS pools, avg(v) AS avg_size, quantile_cont(v, 0.5) AS median_size FROM r0),
+d AS (SELECT date, sum(v) AS volume_usd, count(*) AS swaps, count(DISTINCT "user") AS users FROM r0 GROUP BY date),
+e AS (SELECT *, row_number() OVER (ORDER BY date DESC NULLS LAST) AS k FROM d),
+x AS (SELECT avg(volume_usd) AS avg_daily_volume, max(volume_usd) AS peak_daily_volume, count(*) AS active_days,
+             sum(volume_usd) FILTER (WHERE k <= 7) AS volume_last7, sum(swaps) FILTER (WHERE k <= 7) AS swaps_last7,
+             sum(users) FILTER (WHERE k <= 7) AS users_last7 FROM e)
+SELECT total_volume, total_fees, swaps, users, pools, avg_size, median_size, avg_daily_volume, peak_daily_volume,
+       active_days, volume_last7, CAST(swaps_last7 AS BIGINT) AS swaps_last7, CAST(users_last7 AS BIGINT) AS users_last7
+FROM t, x"""
+
 POOL_PROTOCOL_FEES_SQL = STATS + """,
 pf AS (SELECT pool, date, coalesce(sum(total_usd), 0.0) AS t FROM stats WHERE kind = 'fees' GROUP BY pool, date),
 d AS (SELECT date, sum(t) AS total_fees_usd, count(*) AS pools FROM pf GROUP BY date)

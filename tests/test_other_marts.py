@@ -16,6 +16,7 @@ CASES = [
     (swaps.pool_metrics_from, pools_sql.SWAP_POOL_METRICS_SQL, ["pool"]),
     (swaps.pool_daily_from, pools_sql.SWAP_POOL_DAILY_SQL, ["date", "pool"]),
     (swaps.daily_from, pools_sql.SWAP_DAILY_SQL, ["date"]),
+    (swaps.summary_from, pools_sql.SWAP_SUMMARY_SQL, None),
     (peg.price_from_reserves_from, market_sql.PRICE_FROM_RESERVES_SQL, ["transaction_hash", "log_index"]),
     (peg.weighted_price_from, market_sql.PEG_WEIGHTED_PRICE_SQL, None),
     (peg.report_from, market_sql.PEG_REPORT_SQL, None),
