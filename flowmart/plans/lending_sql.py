@@ -158,3 +158,27 @@ SELECT (SELECT CAST(avg(principal) AS DOUBLE) FROM o) AS avg_principal,
        (SELECT CAST(avg(coll) AS DOUBLE) FROM o) AS avg_coll,
        (SELECT CAST(avg(p) AS DOUBLE) FROM d) AS avg_daily_principal,
        (SELECT avg(n) FROM d) AS avg_daily_loans, (SELECT avg(b) FROM d) AS avg_daily_borrowers"""
+
+BORROW_SIZE_BINS_SQL = LOANS + """,
+o AS (SELECT *, CAST(principal AS DOUBLE) AS p FROM staged WHERE operation = 0 AND principal IS NOT NULL),
+q AS (SELECT quantile_cont(p, 0.0) AS q0, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.5) AS q2,
+             quantile_cont(p, 0.75) AS q3, quantile_cont(p, 1.0) AS q4 FROM o),
+b AS (SELECT o.*, CASE WHEN p <= q1 THEN 'Low' WHEN p <= q2 THEN 'Med-Low' WHEN p <= q3 THEN 'Med-High'
+                       ELSE 'High' END AS band FROM o, q),
+per AS (SELECT band, count(*) AS loans, count(DISTINCT borrower) AS borrowers, sum(principal) AS principal,
+               sum(coll) AS coll, avg(p) AS avg_principal FROM b GROUP BY band),
+bands AS (SELECT * FROM (VALUES ('Low', 0), ('Med-Low', 1), ('Med-High', 2), ('High', 3)) t(band, i))
+SELECT bands.band, coalesce(loans, 0) AS loans, coalesce(borrowers, 0) AS borrowers,
+       coalesce(principal, 0) AS principal, coalesce(coll, 0) AS coll, avg_principal,
+       CASE i WHEN 0 THEN 0.0 WHEN 1 THEN q1 WHEN 2 THEN q2 ELSE q3 END AS bin_min,
+       CASE i WHEN 0 THEN q1 WHEN 1 THEN q2 WHEN 2 THEN q3 ELSE q4 END AS bin_max
+FROM bands CROSS JOIN q LEFT JOIN per USING (band)"""
+
+LOAN_EDITS_SQL = LOANS + """
+SELECT a.transaction_hash, a.log_index, o.transaction_hash AS open_hash, o.log_index AS open_log_index,
+       a.borrower, a.date, a.principal, a.coll, o.principal AS open_principal, o.coll AS open_coll
+FROM loans a LEFT JOIN loans o
+  ON o.operation = 0 AND o.borrower = a.borrower
+ AND (o.ts < a.ts OR (o.ts = a.ts AND (o.block_number < a.block_number
+      OR (o.block_number = a.block_number AND o.log_index < a.log_index))))
+WHERE a.operation = 2"""

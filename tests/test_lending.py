@@ -14,6 +14,8 @@ CASES = [
     (lending.daily_from, lending_sql.LOAN_DAILY_SQL, ["date"]),
     (lending.borrow_weekly_from, lending_sql.BORROW_WEEKLY_SQL, ["week_start"]),
     (lending.borrow_summary_from, lending_sql.BORROW_SUMMARY_SQL, None),
+    (lending.borrow_size_bins_from, lending_sql.BORROW_SIZE_BINS_SQL, ["band"]),
+    (lending.edits_from, lending_sql.LOAN_EDITS_SQL, ["transaction_hash", "log_index", "open_hash", "open_log_index"]),
 ]
 
 
