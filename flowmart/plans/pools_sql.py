@@ -29,12 +29,14 @@ POOL_LIQUIDITY_STAGING_SQL = LIQ + """
 SELECT transaction_hash, log_index, date, pool, type, sender, amount0, amount1, amount0_usd, amount1_usd, value_usd
 FROM liq2"""
 
-POOL_DAILY_TVL_SQL = LIQ + """,
+POOL_DAYS = LIQ + """,
 t AS (
   SELECT *, deposits_usd - withdrawals_usd AS net_flow_usd,
          sum(deposits_usd - withdrawals_usd) OVER w AS tvl_usd, sum(n0) OVER w AS tvl0_usd, sum(n1) OVER w AS tvl1_usd
   FROM pd WINDOW w AS (PARTITION BY pool ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
+)"""
+
+POOL_DAILY_TVL_SQL = POOL_DAYS + """
 SELECT pool, date, deposits_usd, withdrawals_usd, net_flow_usd, tvl0_usd, tvl1_usd, tvl_usd, tx_count, users,
        CASE WHEN withdrawals_usd = 0 THEN 'Infinity'::DOUBLE ELSE deposits_usd / withdrawals_usd END AS flow_ratio,
        tvl_usd - lag(tvl_usd) OVER o AS tvl_change,
@@ -92,7 +94,7 @@ SELECT pool, coalesce(sum(amount0_usd), 0.0) AS volume0_usd, coalesce(sum(amount
        (coalesce(sum(amount0_usd), 0.0) + coalesce(sum(amount1_usd), 0.0)) / 2 AS avg_usd
 FROM stats WHERE kind = 'volume' GROUP BY pool"""
 
-POOL_DAILY_VOLUME_SQL = STATS + """,
+VOLUME_DAYS = STATS + """,
 v AS (SELECT * FROM stats WHERE kind = 'volume' QUALIFY row_number() OVER (PARTITION BY pool, date ORDER BY stat_id DESC) = 1),
 pv AS (
   SELECT v.*, CASE
@@ -105,7 +107,9 @@ pv AS (
       ELSE greatest(amount0_usd, amount1_usd) END AS volume_usd
   FROM v JOIN pools p USING (pool)
   LEFT JOIN symbols y0 ON y0.lookup_symbol = p.token0 LEFT JOIN symbols y1 ON y1.lookup_symbol = p.token1
-)
+)"""
+
+POOL_DAILY_VOLUME_SQL = VOLUME_DAYS + """
 SELECT pool, date, volume_usd, amount0_usd, amount1_usd,
        CASE WHEN amount1_usd = 0 THEN 'Infinity'::DOUBLE ELSE amount0_usd / amount1_usd END AS leg_ratio,
        avg(volume_usd) OVER (PARTITION BY pool ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volume_ma7,
@@ -198,3 +202,33 @@ SELECT date, total_fees_usd, pools,
        CASE WHEN lag(total_fees_usd) OVER (ORDER BY date) <> 0
             THEN total_fees_usd / lag(total_fees_usd) OVER (ORDER BY date) - 1 END AS fees_growth
 FROM d"""
+
+POOL_PROTOCOL_VOLUME_SQL = VOLUME_DAYS + """,
+d AS (SELECT date, sum(volume_usd) AS volume_usd, sum(amount0_usd) AS amount0_usd, sum(amount1_usd) AS amount1_usd,
+             count(*) AS active_pools FROM pv GROUP BY date)
+SELECT date, volume_usd, amount0_usd, amount1_usd, active_pools,
+       CASE WHEN amount1_usd = 0 THEN 'Infinity'::DOUBLE ELSE amount0_usd / amount1_usd END AS leg_ratio,
+       avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volume_ma7,
+       avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volume_ma30,
+       CASE WHEN lag(volume_usd) OVER (ORDER BY date) = 0 THEN NULL
+            ELSE volume_usd / lag(volume_usd) OVER (ORDER BY date) - 1 END AS volume_growth,
+       volume_usd / active_pools AS volume_per_pool
+FROM d"""
+
+POOL_PROTOCOL_TVL_SQL = POOL_DAYS + """,
+d AS (SELECT date, sum(deposits_usd) AS protocol_deposits_usd, sum(withdrawals_usd) AS protocol_withdrawals_usd,
+             sum(net_flow_usd) AS protocol_net_flow_usd, sum(tvl_usd) AS protocol_tvl, count(*) AS active_pools,
+             sum(users) AS users FROM t GROUP BY date)
+SELECT date, protocol_deposits_usd, protocol_withdrawals_usd, protocol_net_flow_usd, protocol_tvl,
+       sum(protocol_net_flow_usd) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS protocol_tvl_carried,
+       active_pools,
+       CASE WHEN protocol_withdrawals_usd = 0 THEN 'Infinity'::DOUBLE
+            ELSE protocol_deposits_usd / protocol_withdrawals_usd END AS flow_ratio,
+       protocol_tvl - lag(protocol_tvl) OVER (ORDER BY date) AS tvl_change,
+       CASE WHEN lag(protocol_tvl) OVER (ORDER BY date) = 0 THEN NULL
+            ELSE (protocol_tvl - lag(protocol_tvl) OVER (ORDER BY date)) / lag(protocol_tvl) OVER (ORDER BY date) * 100
+       END AS tvl_pct_change,
+       avg(protocol_tvl) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS tvl_ma7,
+       CAST(users AS BIGINT) AS users
+FROM d"""

@@ -39,6 +39,8 @@ def test_vaults_refresh_matches_reference_sql(spark, sf01, tmp_path):
 
 EXTRA = [
     (pools.protocol_fees_from, pools_sql.POOL_PROTOCOL_FEES_SQL, ["date"]),
+    (pools.protocol_volume_from, pools_sql.POOL_PROTOCOL_VOLUME_SQL, ["date"]),
+    (pools.protocol_tvl_from, pools_sql.POOL_PROTOCOL_TVL_SQL, ["date"]),
     (staking.epoch_summary_from, market_sql.STAKE_EPOCH_SUMMARY_SQL, ["epoch", "symbol"]),
 ]
 
