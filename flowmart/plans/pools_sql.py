@@ -232,3 +232,18 @@ SELECT date, protocol_deposits_usd, protocol_withdrawals_usd, protocol_net_flow_
        avg(protocol_tvl) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS tvl_ma7,
        CAST(users AS BIGINT) AS users
 FROM d"""
+
+SWAP_STAGING_SQL = SWAPS + f""",
+ff AS (
+  SELECT fe.transaction_hash, fe.log_index, {dt('fe.timestamp_')} AS date, p.pool, p.token0, p.token1,
+         CAST({scale('fe.amount0', 'coalesce(p.decimals0, 18)')} AS DOUBLE) * p.rate0 AS amount0_usd,
+         CAST({scale('fe.amount1', 'coalesce(p.decimals1, 18)')} AS DOUBLE) * p.rate1 AS amount1_usd
+  FROM fe JOIN pools p ON p.address = {addr('fe.pool')}
+)
+SELECT 'swap' AS source, s.transaction_hash, s.log_index, s.date, s.pool, p.token0, p.token1,
+       a0i AS amount0_in_usd, a0o AS amount0_out_usd, a1i AS amount1_in_usd, a1o AS amount1_out_usd,
+       CAST(NULL AS DOUBLE) AS amount0_usd, CAST(NULL AS DOUBLE) AS amount1_usd
+FROM s JOIN pools p ON p.address = s.pa
+UNION ALL
+SELECT 'fee', transaction_hash, log_index, date, pool, token0, token1, NULL, NULL, NULL, NULL, amount0_usd, amount1_usd
+FROM ff"""

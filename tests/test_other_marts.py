@@ -13,6 +13,7 @@ CASES = [
     (pools.volume_totals_from, pools_sql.POOL_VOLUME_TOTALS_SQL, ["pool"]),
     (pools.daily_volume_from, pools_sql.POOL_DAILY_VOLUME_SQL, ["pool", "date"]),
     (swaps.with_fees_from, pools_sql.SWAP_WITH_FEES_SQL, ["transaction_hash", "log_index"]),
+    (swaps.staging_from, pools_sql.SWAP_STAGING_SQL, ["source", "transaction_hash", "log_index"]),
     (swaps.pool_metrics_from, pools_sql.SWAP_POOL_METRICS_SQL, ["pool"]),
     (swaps.pool_daily_from, pools_sql.SWAP_POOL_DAILY_SQL, ["date", "pool"]),
     (swaps.daily_from, pools_sql.SWAP_DAILY_SQL, ["date"]),
