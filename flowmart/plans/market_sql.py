@@ -158,3 +158,32 @@ SELECT epoch, symbol, CAST(DATE '2025-12-11' + CAST(epoch * 7 AS INTEGER) AS DAT
        coalesce(sum(amount), 0)::DECIMAL(38,18) AS staked, coalesce(sum(earned), 0)::DECIMAL(38,18) AS earned,
        epoch = any_value(cur) AS is_current, epoch = any_value(cur) - 1 AS is_last_complete
 FROM e GROUP BY epoch, symbol"""
+
+PARTNER_WITHDRAWALS_SQL = TRANSFERS_SQL + f""",
+pc AS (SELECT f, count(*) AS n FROM st WHERE f <> {ZERO} GROUP BY f),
+partner AS (SELECT f FROM pc ORDER BY n DESC, f DESC LIMIT 1)
+SELECT transaction_hash, log_index, date, t AS recipient, symbol, amount FROM st WHERE f = (SELECT f FROM partner)"""
+
+SUPPLY_SNAPSHOT_SQL = f"""WITH {DIMS},
+tr AS (SELECT DISTINCT ON (transaction_hash, log_index) * FROM token_transfers),
+st AS (
+  SELECT {addr('tr.token')} AS address, coalesce(k.symbol, {addr('tr.token')}) AS symbol, k.token_type, k.decimals,
+         {ts('tr.timestamp_')} AS ts, {addr('tr.from_address')} AS f, {addr('tr.to_address')} AS t,
+         {scale('tr.value', 'coalesce(k.decimals, 18)')} AS amount
+  FROM tr LEFT JOIN tokens k ON k.address = {addr('tr.token')}
+),
+legs AS (SELECT address, t AS wallet, coalesce(amount, 0) AS delta FROM st
+         UNION ALL SELECT address, f, -coalesce(amount, 0) FROM st),
+bal AS (SELECT address, wallet, sum(delta) AS b FROM legs WHERE wallet <> {ZERO} GROUP BY address, wallet),
+h AS (SELECT address, count(*) FILTER (WHERE b > 0) AS holders FROM bal GROUP BY address),
+fa AS (
+  SELECT address, max(symbol) AS symbol, max(token_type) AS token_type, max(decimals) AS decimals,
+         count(*) AS transfers,
+         coalesce(sum(CASE WHEN f = {ZERO} THEN coalesce(amount, 0) END), 0) AS minted,
+         coalesce(sum(CASE WHEN t = {ZERO} THEN coalesce(amount, 0) END), 0) AS burned,
+         count(DISTINCT f) AS senders, count(DISTINCT t) AS receivers, max(ts) AS as_of
+  FROM st GROUP BY address
+)
+SELECT fa.address AS token, symbol, token_type, decimals, transfers, minted, burned, minted - burned AS supply,
+       coalesce(holders, 0) AS holders, senders, receivers, as_of
+FROM fa LEFT JOIN h USING (address)"""

@@ -25,6 +25,8 @@ CASES = [
     (transfers.vault_summary_from, market_sql.VAULT_SUMMARY_SQL, None),
     (transfers.supply_daily_from, market_sql.SUPPLY_DAILY_SQL, ["date"]),
     (transfers.recent_volume_from, market_sql.RECENT_TRANSFER_VOLUME_SQL, None),
+    (transfers.partner_transfers_from, market_sql.PARTNER_WITHDRAWALS_SQL, ["transaction_hash", "log_index"]),
+    (transfers.supply_snapshot_from, market_sql.SUPPLY_SNAPSHOT_SQL, ["token"]),
     (staking.staging_from, market_sql.STAKE_STAGING_SQL, ["stake_id"]),
 ]
 
