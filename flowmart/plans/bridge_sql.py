@@ -291,3 +291,37 @@ conc AS (SELECT symbol, CASE WHEN sum(usd) = 0 THEN NULL ELSE sum(usd) FILTER (W
          FROM rk GROUP BY symbol)
 SELECT s.symbol, coalesce(st.users, 0) AS users, avg_user_usd, median_user_usd, top10_share
 FROM (SELECT DISTINCT symbol FROM dep) s LEFT JOIN st USING (symbol) LEFT JOIN conc USING (symbol)"""
+
+BRIDGE_SUMMARY_SQL = STAGED + """,
+e AS (SELECT *, deposit_count + withdrawal_count AS tx, lag(tvl_usd, 7) OVER (ORDER BY date) AS l7,
+             lag(tvl_usd, 30) OVER (ORDER BY date) AS l30 FROM d2),
+a AS (SELECT max(date) AS as_of, min(date) AS first_date, max_by(tvl_usd, date) AS tvl, max(tvl_usd) AS tvl_high,
+             max_by(l7, date) AS tl7, max_by(l30, date) AS tl30, sum(volume_usd) AS volume_all,
+             sum(tx) AS tx_all FROM e),
+p AS (
+  SELECT min(date) FILTER (WHERE tvl_usd = tvl_high) AS tvl_high_date,
+         coalesce(sum(volume_usd) FILTER (WHERE date = as_of), 0.0) AS volume_24h,
+         coalesce(sum(volume_usd) FILTER (WHERE date >= CAST(as_of - INTERVAL 7 DAY AS DATE)), 0.0) AS volume_7d,
+         coalesce(sum(volume_usd) FILTER (WHERE date >= CAST(as_of - INTERVAL 30 DAY AS DATE)), 0.0) AS volume_30d,
+         coalesce(sum(tx) FILTER (WHERE date = as_of), 0) AS tx_24h,
+         coalesce(sum(tx) FILTER (WHERE date >= CAST(as_of - INTERVAL 7 DAY AS DATE)), 0) AS tx_7d,
+         coalesce(sum(tx) FILTER (WHERE date >= CAST(as_of - INTERVAL 30 DAY AS DATE)), 0) AS tx_30d
+  FROM e, a
+),
+w AS (SELECT max(date) AS last_date FROM staged WHERE coalesce(depositor, withdrawer) IS NOT NULL
+      GROUP BY coalesce(depositor, withdrawer)),
+u AS (
+  SELECT count(*) FILTER (WHERE last_date = as_of) AS users_24h,
+         count(*) FILTER (WHERE last_date >= CAST(as_of - INTERVAL 7 DAY AS DATE)) AS users_7d,
+         count(*) FILTER (WHERE last_date >= CAST(as_of - INTERVAL 30 DAY AS DATE)) AS users_30d,
+         count(*) AS users_all
+  FROM w, a
+)
+SELECT as_of, tvl, tvl_high, tvl_high_date,
+       CASE WHEN tvl_high = 0 THEN NULL ELSE (tvl - tvl_high) / tvl_high * 100 END AS pct_from_high,
+       volume_24h, volume_7d, volume_30d, volume_all, tx_24h, tx_7d, tx_30d, tx_all,
+       users_24h, users_7d, users_30d, users_all,
+       coalesce(CASE WHEN tl7 = 0 THEN NULL ELSE (tvl - tl7) / tl7 * 100 END, 0.0) AS tvl_growth_7,
+       coalesce(CASE WHEN tl30 = 0 THEN NULL ELSE (tvl - tl30) / tl30 * 100 END, 0.0) AS tvl_growth_30,
+       volume_all / greatest(date_diff('day', first_date, as_of), 1) AS volume_per_day
+FROM a, p, u"""
