@@ -247,3 +247,27 @@ FROM s JOIN pools p ON p.address = s.pa
 UNION ALL
 SELECT 'fee', transaction_hash, log_index, date, pool, token0, token1, NULL, NULL, NULL, NULL, amount0_usd, amount1_usd
 FROM ff"""
+
+POOL_VOLUME_INCREMENTS_SQL = VOLUME_DAYS + """
+SELECT pool, date, total_usd, total_usd - lag(total_usd, 1, 0) OVER (PARTITION BY pool ORDER BY date) AS increment
+FROM pv"""
+
+POOL_VOLUME_SIGNALS_SQL = VOLUME_DAYS + """,
+d AS (SELECT pool, date, amount0_usd AS volume0_usd, amount1_usd AS volume1_usd, total_usd FROM pv),
+q AS (SELECT pool, quantile_cont(total_usd, 0.9) AS p90 FROM d GROUP BY pool)
+SELECT d.pool, date, volume0_usd, volume1_usd, total_usd,
+       avg(volume0_usd) OVER w7 AS volume0_usd_ma7, avg(volume1_usd) OVER w7 AS volume1_usd_ma7,
+       avg(total_usd) OVER w7 AS total_usd_ma7,
+       avg(volume0_usd) OVER w30 AS volume0_usd_ma30, avg(volume1_usd) OVER w30 AS volume1_usd_ma30,
+       avg(total_usd) OVER w30 AS total_usd_ma30,
+       CASE WHEN lag(volume0_usd, 7) OVER o = 0 THEN NULL ELSE volume0_usd / lag(volume0_usd, 7) OVER o - 1 END
+         AS volume0_usd_change7,
+       CASE WHEN lag(volume1_usd, 7) OVER o = 0 THEN NULL ELSE volume1_usd / lag(volume1_usd, 7) OVER o - 1 END
+         AS volume1_usd_change7,
+       CASE WHEN lag(total_usd, 7) OVER o = 0 THEN NULL ELSE total_usd / lag(total_usd, 7) OVER o - 1 END
+         AS total_usd_change7,
+       coalesce(total_usd > p90, false) AS high_volume
+FROM d JOIN q USING (pool)
+WINDOW o AS (PARTITION BY d.pool ORDER BY date),
+       w7 AS (PARTITION BY d.pool ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY d.pool ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""

@@ -12,6 +12,8 @@ CASES = [
     (pools.daily_fees_from, pools_sql.POOL_DAILY_FEES_SQL, ["pool", "date"]),
     (pools.volume_totals_from, pools_sql.POOL_VOLUME_TOTALS_SQL, ["pool"]),
     (pools.daily_volume_from, pools_sql.POOL_DAILY_VOLUME_SQL, ["pool", "date"]),
+    (pools.volume_increments_from, pools_sql.POOL_VOLUME_INCREMENTS_SQL, ["pool", "date"]),
+    (pools.volume_signals_from, pools_sql.POOL_VOLUME_SIGNALS_SQL, ["pool", "date"]),
     (swaps.with_fees_from, pools_sql.SWAP_WITH_FEES_SQL, ["transaction_hash", "log_index"]),
     (swaps.staging_from, pools_sql.SWAP_STAGING_SQL, ["source", "transaction_hash", "log_index"]),
     (swaps.pool_metrics_from, pools_sql.SWAP_POOL_METRICS_SQL, ["pool"]),
