@@ -325,3 +325,38 @@ SELECT as_of, tvl, tvl_high, tvl_high_date,
        coalesce(CASE WHEN tl30 = 0 THEN NULL ELSE (tvl - tl30) / tl30 * 100 END, 0.0) AS tvl_growth_30,
        volume_all / greatest(date_diff('day', first_date, as_of), 1) AS volume_per_day
 FROM a, p, u"""
+
+BRIDGE_HEALTH_SQL = STAGED + """,
+e AS (
+  SELECT *, CASE WHEN lag(tvl_usd) OVER o = 0 THEN NULL
+                 ELSE (tvl_usd - lag(tvl_usd) OVER o) / lag(tvl_usd) OVER o * 100 END AS pct,
+         avg(tvl_usd) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+         avg(tvl_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
+         row_number() OVER (ORDER BY date DESC) AS k
+  FROM d2 WINDOW o AS (ORDER BY date)
+),
+l30 AS (SELECT *, max(tvl_usd) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+        FROM e WHERE k <= 30),
+s30 AS (SELECT stddev_samp(pct) AS vol,
+               abs(min(CASE WHEN peak = 0 THEN NULL ELSE (tvl_usd - peak) / peak END)) * 100 AS mdd FROM l30),
+n AS (SELECT count(*) AS n, max_by(ma7, date) AS m7, max_by(ma30, date) AS m30,
+             sum(withdrawals_usd) FILTER (WHERE k <= 7) AS w7, sum(deposits_usd) FILTER (WHERE k <= 7) AS d7 FROM e),
+st AS (SELECT coalesce(min(k) FILTER (WHERE NOT net_flow_usd < 0) - 1, count(*)) AS streak FROM e),
+big AS (SELECT max(amount_usd) AS largest_tx_usd, sum(usd) AS total_usd FROM staged),
+top AS (SELECT sum(usd) AS top_usd FROM (SELECT usd FROM staged ORDER BY usd DESC, transaction_hash, log_index LIMIT 10)),
+one AS (
+  SELECT CASE WHEN n >= 30 THEN coalesce(vol, 0.0) ELSE 0.0 END AS volatility,
+         CASE WHEN n >= 30 THEN coalesce(mdd, 0.0) ELSE 0.0 END AS max_drawdown,
+         CASE WHEN n >= 30 THEN m7 - m30 ELSE 0.0 END AS momentum,
+         CASE WHEN n >= 7 AND d7 > 0 THEN w7 / d7 ELSE 0.0 END AS outflow_ratio,
+         CAST(streak AS BIGINT) AS outflow_streak, largest_tx_usd,
+         CASE WHEN total_usd = 0 THEN NULL ELSE top_usd / total_usd * 100 END AS top10_share
+  FROM n, s30, st, big, top
+),
+scored AS (
+  SELECT *, CAST((CASE WHEN volatility > 15 THEN 2 ELSE 0 END) + (CASE WHEN outflow_streak > 3 THEN 2 ELSE 0 END)
+                 + (CASE WHEN top10_share > 50 THEN 1 ELSE 0 END) + (CASE WHEN outflow_ratio > 1.2 THEN 1 ELSE 0 END)
+                 AS INTEGER) AS score
+  FROM one
+)
+SELECT *, CASE WHEN score <= 2 THEN 'LOW' WHEN score <= 4 THEN 'MEDIUM' ELSE 'HIGH' END AS risk FROM scored"""

@@ -11,6 +11,7 @@ CASES = [
     (bridge.daily_by_token_from, bridge_sql.BRIDGE_DAILY_BY_TOKEN_SQL, ["date", "symbol"]),
     (bridge.token_summary_from, bridge_sql.BRIDGE_TOKEN_SUMMARY_SQL, ["symbol"]),
     (bridge.summary_from, bridge_sql.BRIDGE_SUMMARY_SQL, None),
+    (bridge.health_from, bridge_sql.BRIDGE_HEALTH_SQL, None),
     (bridge.top_tokens_from, bridge_sql.BRIDGE_TOP_TOKENS_SQL, ["rank"]),
     (bridge.user_segments_from, bridge_sql.BRIDGE_USER_SEGMENTS_SQL, ["segment"]),
     (bridge.period_comparison_from, bridge_sql.BRIDGE_PERIOD_COMPARISON_SQL, ["period", "measure"]),
