@@ -271,3 +271,43 @@ FROM d JOIN q USING (pool)
 WINDOW o AS (PARTITION BY d.pool ORDER BY date),
        w7 AS (PARTITION BY d.pool ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
        w30 AS (PARTITION BY d.pool ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+
+def _rank(c: str) -> str:
+    """Average-tie rank of ``c`` over its non-null count; null stays null."""
+    return (f"CASE WHEN {c} IS NOT NULL THEN (rank() OVER (ORDER BY {c} ASC NULLS LAST)"
+            f" + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0) / count({c}) OVER () END")
+
+
+EFFICIENCY = LIQ + ",\n" + VOLUME_DAYS[len(f"WITH {DIMS},\n"):] + f""",
+a AS (SELECT max(date) AS as_of FROM stats),
+rv AS (SELECT pv.* FROM pv, a WHERE date >= CAST(as_of - INTERVAL 7 DAY AS DATE) AND date <= as_of),
+fd AS (SELECT pool, date, coalesce(sum(total_usd), 0.0) AS t FROM stats WHERE kind = 'fees' GROUP BY pool, date),
+rf AS (SELECT fd.* FROM fd, a WHERE date >= CAST(as_of - INTERVAL 7 DAY AS DATE) AND date <= as_of),
+snap AS (
+  SELECT pool, CASE WHEN bool_and(rate0 IS NOT NULL AND rate1 IS NOT NULL)
+                    THEN sum(CASE WHEN type = 'deposit' THEN value_usd ELSE -value_usd END) END AS tvl_usd
+  FROM liq2 GROUP BY pool
+),
+ej AS (
+  SELECT snap.pool, tvl_usd, avg_volume_usd, avg_fees_usd,
+         CASE WHEN tvl_usd = 0 THEN NULL ELSE avg_volume_usd / tvl_usd END AS ratio,
+         CASE WHEN tvl_usd = 0 THEN NULL ELSE avg_fees_usd * 365 / tvl_usd * 100 END AS fee_apr
+  FROM snap LEFT JOIN (SELECT pool, avg(volume_usd) AS avg_volume_usd FROM rv GROUP BY pool) USING (pool)
+  LEFT JOIN (SELECT pool, avg(t) AS avg_fees_usd FROM rf GROUP BY pool) USING (pool)
+),
+ek AS (SELECT *, ratio * 365 AS capital_efficiency FROM ej),
+eff AS (
+  SELECT pool, tvl_usd, avg_volume_usd, avg_fees_usd, ratio, capital_efficiency, fee_apr,
+         100 * (0.4 * {_rank('capital_efficiency')} + 0.3 * {_rank('fee_apr')} + 0.3 * {_rank('ratio')}) AS score
+  FROM ek
+)"""
+
+POOL_EFFICIENCY_SQL = EFFICIENCY + """
+SELECT * FROM eff"""
+
+POOL_SUMMARY_SQL = EFFICIENCY + """
+SELECT (SELECT sum(tvl_usd) FROM eff) AS total_tvl, (SELECT coalesce(sum(volume_usd), 0.0) FROM rv) AS volume_7d,
+       (SELECT coalesce(sum(t), 0.0) FROM rf) AS fees_7d,
+       (SELECT count(*) FILTER (WHERE tvl_usd > 0) FROM eff) AS pools_with_tvl,
+       (SELECT avg(fee_apr) FROM eff) AS avg_fee_apr, (SELECT avg(score) FROM eff) AS avg_score"""

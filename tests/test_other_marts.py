@@ -46,6 +46,8 @@ EXTRA = [
     (pools.protocol_fees_from, pools_sql.POOL_PROTOCOL_FEES_SQL, ["date"]),
     (pools.protocol_volume_from, pools_sql.POOL_PROTOCOL_VOLUME_SQL, ["date"]),
     (pools.protocol_tvl_from, pools_sql.POOL_PROTOCOL_TVL_SQL, ["date"]),
+    (pools.efficiency_from, pools_sql.POOL_EFFICIENCY_SQL, ["pool"]),
+    (pools.summary_from, pools_sql.POOL_SUMMARY_SQL, None),
     (staking.epoch_summary_from, market_sql.STAKE_EPOCH_SUMMARY_SQL, ["epoch", "symbol"]),
 ]
 
