@@ -187,3 +187,42 @@ fa AS (
 SELECT fa.address AS token, symbol, token_type, decimals, transfers, minted, burned, minted - burned AS supply,
        coalesce(holders, 0) AS holders, senders, receivers, as_of
 FROM fa LEFT JOIN h USING (address)"""
+
+PEG_HISTORY_SQL = PRICES_SQL + """,
+pc AS (SELECT pool, count(*) AS n FROM px2 GROUP BY pool),
+chosen AS (SELECT pool FROM pc ORDER BY n DESC, pool DESC LIMIT 1),
+h AS (SELECT * FROM px2 WHERE pool = (SELECT pool FROM chosen)),
+an AS (SELECT max(ts) AS as_of FROM h)
+SELECT transaction_hash, log_index, ts, price, deviation,
+       CASE WHEN count(price) OVER w = 10 THEN stddev_samp(price) OVER w * 100 END AS volatility
+FROM h, an WHERE ts > as_of - INTERVAL 720 HOUR AND ts <= as_of
+WINDOW w AS (ORDER BY ts, block_number, log_index ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+PRICE_FROM_SWAPS_SQL = PRICES_SQL + f""",
+sw AS (
+  SELECT DISTINCT ON (transaction_hash, log_index) transaction_hash, log_index, {ts('timestamp_')} AS ts,
+         {addr('pool')} AS pa, amount0_in, amount0_out, amount1_in, amount1_out
+  FROM pool_swaps
+),
+an AS (SELECT max(ts) AS as_of FROM sw),
+sj AS (
+  SELECT sw.transaction_hash, sw.log_index, dp.pool, sw.ts, dp.peg_leg,
+         CAST({scale('amount0_in', 'coalesce(dp.decimals0, 18)')} AS DOUBLE) AS a0i,
+         CAST({scale('amount0_out', 'coalesce(dp.decimals0, 18)')} AS DOUBLE) AS a0o,
+         CAST({scale('amount1_in', 'coalesce(dp.decimals1, 18)')} AS DOUBLE) AS a1i,
+         CAST({scale('amount1_out', 'coalesce(dp.decimals1, 18)')} AS DOUBLE) AS a1o
+  FROM sw JOIN dp ON dp.address = sw.pa, an
+  WHERE sw.ts > as_of - INTERVAL 720 HOUR AND sw.ts <= as_of
+),
+legs AS (
+  SELECT transaction_hash, log_index, pool, ts,
+         CASE WHEN peg_leg = 0 THEN a0i ELSE a1i END AS p_in, CASE WHEN peg_leg = 0 THEN a0o ELSE a1o END AS p_out,
+         CASE WHEN peg_leg = 0 THEN a1i ELSE a0i END AS o_in, CASE WHEN peg_leg = 0 THEN a1o ELSE a0o END AS o_out
+  FROM sj
+),
+pr AS (
+  SELECT transaction_hash, log_index, pool, ts,
+         CASE WHEN o_out > 0 AND p_in > 0 THEN o_out / p_in WHEN o_in > 0 AND p_out > 0 THEN o_in / p_out END AS price
+  FROM legs
+)
+SELECT transaction_hash, log_index, pool, ts, price, (price - 1) * 100 AS deviation FROM pr WHERE price IS NOT NULL"""

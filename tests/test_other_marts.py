@@ -23,6 +23,8 @@ CASES = [
     (peg.price_from_reserves_from, market_sql.PRICE_FROM_RESERVES_SQL, ["transaction_hash", "log_index"]),
     (peg.weighted_price_from, market_sql.PEG_WEIGHTED_PRICE_SQL, None),
     (peg.report_from, market_sql.PEG_REPORT_SQL, None),
+    (peg.history_from, market_sql.PEG_HISTORY_SQL, ["transaction_hash", "log_index"]),
+    (peg.price_from_swaps_from, market_sql.PRICE_FROM_SWAPS_SQL, ["transaction_hash", "log_index"]),
     (peg.deviation_histogram_from, market_sql.PEG_DEVIATION_HISTOGRAM_SQL, ["bin"]),
     (transfers.vault_summary_from, market_sql.VAULT_SUMMARY_SQL, None),
     (transfers.supply_daily_from, market_sql.SUPPLY_DAILY_SQL, ["date"]),
