@@ -226,3 +226,30 @@ pr AS (
   FROM legs
 )
 SELECT transaction_hash, log_index, pool, ts, price, (price - 1) * 100 AS deviation FROM pr WHERE price IS NOT NULL"""
+
+PEG_REFRESH_SQL = PRICES_SQL + """,
+w AS (SELECT CASE WHEN sum(pegged_reserve) > 0 THEN sum(price * pegged_reserve) / sum(pegged_reserve) ELSE avg(price) END AS wp,
+             count(*) AS n FROM px2)
+SELECT wp AS weighted_price, (wp - 1) * 100 AS deviation_pct,
+       CASE WHEN abs((wp - 1) * 100) < 0.5 THEN 'HEALTHY' WHEN abs((wp - 1) * 100) < 1 THEN 'GOOD'
+            WHEN abs((wp - 1) * 100) < 2 THEN 'WARNING' WHEN abs((wp - 1) * 100) < 5 THEN 'CONCERN' ELSE 'CRITICAL' END AS status,
+       n AS samples
+FROM w"""
+
+STAKING_REFRESH_SQL = f"""WITH {DIMS},
+st AS ({STAKE_STAGING_SQL[len(f"WITH {DIMS}"):].strip()}),
+an AS (SELECT max(start_date) AS as_of FROM st),
+per AS (SELECT * FROM (VALUES ('today'), ('7d'), ('all_time')) t(period)),
+tg AS (
+  SELECT per.period, st.*,
+         CASE per.period WHEN 'today' THEN start_date = as_of
+                         WHEN '7d' THEN start_date >= CAST(as_of - INTERVAL 7 DAY AS DATE)
+                         ELSE start_date >= DATE '2025-12-18' END AS c,
+         CASE per.period WHEN 'today' THEN start_date = as_of
+                         WHEN '7d' THEN start_date >= CAST(as_of - INTERVAL 7 DAY AS DATE) ELSE true END AS sm
+  FROM st, an, per WHERE start_date <= as_of
+)
+SELECT period, symbol AS token, count(*) FILTER (WHERE c) AS stakes, count(DISTINCT staker) FILTER (WHERE c) AS stakers,
+       count(*) FILTER (WHERE c AND coalesce(is_permanent, false)) AS permanent,
+       coalesce(sum(amount) FILTER (WHERE sm), 0) AS staked, coalesce(sum(total_earned) FILTER (WHERE sm), 0) AS earned
+FROM tg GROUP BY period, symbol"""

@@ -44,6 +44,15 @@ def test_vaults_refresh_matches_reference_sql(spark, sf01, tmp_path):
     assert_same(refresh.vaults_refresh(spark, sf01, str(tmp_path)), duck(sf01), market_sql.VAULTS_REFRESH_SQL, ["date"])
 
 
+def test_staking_refresh_matches_reference_sql(spark, sf01, tmp_path):
+    assert_same(refresh.staking_refresh(spark, sf01, str(tmp_path)), duck(sf01), market_sql.STAKING_REFRESH_SQL,
+                ["period", "token"])
+
+
+def test_peg_refresh_matches_reference_sql(spark, sf01, tmp_path):
+    assert_same(refresh.peg_refresh(spark, sf01, str(tmp_path)), duck(sf01), market_sql.PEG_REFRESH_SQL)
+
+
 EXTRA = [
     (pools.protocol_fees_from, pools_sql.POOL_PROTOCOL_FEES_SQL, ["date"]),
     (pools.protocol_volume_from, pools_sql.POOL_PROTOCOL_VOLUME_SQL, ["date"]),
