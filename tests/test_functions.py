@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from flowmart.functions.amounts import is_bad_amount, scale_amount
+from flowmart.functions.amounts import coerce_numeric, is_bad_amount, scale_amount
 from flowmart.functions.ratios import change, finite_or_zero, pct_change, ratio_or_inf, safe_ratio
 from flowmart.functions.text import normalize_address, slug
 from flowmart.functions.time import (epoch_to_date, epoch_to_timestamp, month_end, week_ending_sunday,
@@ -74,3 +74,11 @@ def test_text(spark):
     r = df.select(normalize_address("a").alias("n"), slug("a").alias("s")).collect()
     assert r[0]["n"] == "0xabcdef" and r[1]["n"] is None
     assert r[2]["s"] == "pusd_btc_"
+
+
+def test_coerce_numeric_lenient(spark):
+    rows = [(" 12.5 ",), ("1e3",), ("NaN",), ("inf",), ("-Infinity",), ("abc",), ("",), (None,), ("-4",)]
+    df = spark.createDataFrame(rows, "v string")
+    got = [(r["a"], r["b"]) for r in df.select(coerce_numeric("v").alias("a"), coerce_numeric("v", 0).alias("b")).collect()]
+    assert got == [(12.5, 12.5), (1000.0, 1000.0), (None, 0.0), (None, 0.0), (None, 0.0), (None, 0.0),
+                   (None, 0.0), (None, 0.0), (-4.0, -4.0)]
