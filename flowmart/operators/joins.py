@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 1_000_000
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The row count of a given dimension plan is checked once per process (keyed by
-    the plan's semantic hash), since the same registry is joined by many marts."""
-    key = (dim.semanticHash(), max_rows)
+    The same registry is joined by many marts, so the row count is checked once per
+    dimension plan and set of input files: files landed later (a grown registry)
+    are checked again."""
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
     small = _SIZE_CHECKS.get(key)
     if small is None:
         small = dim.limit(max_rows + 1).count() <= max_rows

@@ -177,3 +177,14 @@ def test_exact_percentiles_overall_and_empty(spark):
     assert got[0]["m"] == pytest.approx(want[0]["m"]) and got[0]["q3"] == pytest.approx(want[0]["q3"])
     empty = exact_percentiles(df.where("x > 1000"), "x", {"m": 0.5}).collect()
     assert len(empty) == 1 and empty[0]["m"] is None
+
+
+
+def test_bounded_broadcast_rechecks_grown_dimension(spark, tmp_path):
+    path = str(tmp_path / "dim")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.parquet(path)
+    small = spark.read.parquet(path)
+    assert bounded_broadcast(small, max_rows=2) is not small
+    spark.createDataFrame([(3, "c")], "k int, v string").write.mode("append").parquet(path)
+    grown = spark.read.parquet(path)
+    assert bounded_broadcast(grown, max_rows=2) is grown       # new file: checked again, now too large
