@@ -1,8 +1,12 @@
+import math
+import re
+
 import pytest
 
 from compare import assert_same, duck
 from flowmart.jobs import refresh
 from flowmart.plans import market_sql, peg, pools, pools_sql, staking, swaps, transfers
+from flowmart.sources.tables import Tables
 
 CASES = [
     (pools.liquidity_staging_from, pools_sql.POOL_LIQUIDITY_STAGING_SQL, ["transaction_hash", "log_index"]),
@@ -66,3 +70,24 @@ EXTRA = [
 @pytest.mark.parametrize("fn,sql,key", EXTRA, ids=[c[0].__name__ for c in EXTRA])
 def test_more_marts_match_reference_sql(spark, sf01, fn, sql, key):
     assert_same(fn(spark, sf01), duck(sf01), sql, key)
+
+
+def test_flow_pivot_matches_brute_force(spark, sf01):
+    rows = swaps.rows_from(spark, sf01).toPandas()
+    names = sorted({r["pool"] for r in Tables(spark, sf01).pool_registry.select("pool").collect()})
+    got = {r["date"]: r.asDict() for r in swaps.flow_pivot_from(spark, sf01).collect()}
+    rows["slug"] = rows["pool"].map(lambda n: re.sub(r"[^a-z0-9]+", "_", n.lower()))
+    for c in ("volume_usd", "inflow_usd", "outflow_usd"):
+        rows[c] = rows[c].fillna(0.0)
+    assert set(got) == set(rows["date"])
+    for d, day in rows.groupby("date"):
+        row = got[d]
+        assert row["swaps_all"] == len(day)
+        assert math.isclose(row["volume_all"], day["volume_usd"].sum(), rel_tol=1e-9, abs_tol=1e-6)
+        for n in names:
+            s = re.sub(r"[^a-z0-9]+", "_", n.lower())
+            g = day[day["slug"] == s]
+            assert row[f"swaps_{s}"] == len(g)
+            assert row[f"users_{s}"] == g["user"].nunique()
+            for m, c in (("volume", "volume_usd"), ("inflow", "inflow_usd"), ("outflow", "outflow_usd")):
+                assert math.isclose(row[f"{m}_{s}"], g[c].sum(), rel_tol=1e-9, abs_tol=1e-6)
