@@ -2,10 +2,13 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from flowmart.jobs import refresh
 from flowmart.plans import market_sql, peg, pools, pools_sql, staking, swaps, transfers
+from flowmart.plans.dims import pool_dimension
+from flowmart.plans.legs import SWAP_BTC_DERIVATIVES, SWAP_DOLLAR_LEGS, preferred_value
 from flowmart.sources.tables import Tables
 
 CASES = [
@@ -91,3 +94,19 @@ def test_flow_pivot_matches_brute_force(spark, sf01):
             assert row[f"users_{s}"] == g["user"].nunique()
             for m, c in (("volume", "volume_usd"), ("inflow", "inflow_usd"), ("outflow", "outflow_usd")):
                 assert math.isclose(row[f"{m}_{s}"], g[c].sum(), rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_size_quantiles_approx_within_rank_error(spark, sf01):
+    got = {r["p"]: r["value"] for r in swaps.size_quantiles_approx_from(spark, sf01).collect()}
+    t = Tables(spark, sf01)
+    pools = pool_dimension(t.pool_registry, t.token_registry, t.price_quotes)
+    values = sorted(r[0] for r in swaps.stage_swaps(t.pool_swaps, pools).select(
+        preferred_value(F.col("amount0_in_usd"), F.col("amount1_in_usd"), SWAP_DOLLAR_LEGS,
+                              SWAP_BTC_DERIVATIVES)).collect() if r[0] is not None)
+    n = len(values)
+    slack = math.ceil(n / 10_000) + 1
+    for p, v in got.items():
+        below = sum(1 for x in values if x < v)
+        at_or_below = sum(1 for x in values if x <= v)
+        target = p * n
+        assert below - slack <= target <= at_or_below + slack
