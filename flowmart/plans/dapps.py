@@ -16,6 +16,7 @@ from flowmart.functions.amounts import coerce_numeric, trimmed
 from flowmart.functions.time import weekday_name
 from flowmart.operators.filters import stack_roles
 from flowmart.operators.quantiles import exact_percentiles
+from flowmart.session import checkpoint_dir
 from flowmart.sources.landed import read_envelope
 
 META = StructType([StructField(n, StringType(), True) for n in ("document_id", "dapp_name", "contract_address")])
@@ -72,6 +73,10 @@ def daily(staged: DataFrame, types: list[str] | None = None) -> DataFrame:
     """
     long = daily_by_type(staged)
     if types is None:
+        # one row per (date, type): stored once in the shared checkpoint folder so the
+        # type list and the pivot read the same rows instead of aggregating twice
+        checkpoint_dir(long.sparkSession)
+        long = long.checkpoint()
         found = long.select("transaction_type").distinct().limit(MAX_TYPES + 1).collect()
         if len(found) > MAX_TYPES:
             raise ValueError(f"more than {MAX_TYPES} transaction types")
