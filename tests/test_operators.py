@@ -179,7 +179,6 @@ def test_exact_percentiles_overall_and_empty(spark):
     assert len(empty) == 1 and empty[0]["m"] is None
 
 
-
 def test_bounded_broadcast_rechecks_grown_dimension(spark, tmp_path):
     path = str(tmp_path / "dim")
     spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.parquet(path)
