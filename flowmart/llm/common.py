@@ -27,3 +27,12 @@ def whole_text(column: str) -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``rows`` labelled documents with the columns of ``labels``, ``text`` last.
+
+    Ids are taken in the order of their hash, so a refit picks the same ones."""
+    chosen = labels.dropna().orderBy(F.xxhash64(id_col), id_col).limit(rows)
+    texts = docs.select(F.col(id_col), whole_text("text").alias("text"))
+    return saved(F.broadcast(chosen).join(texts, id_col))
