@@ -98,8 +98,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     order = [F.desc("length"), F.col("id")]
     candidates = saved(vectors.select("id", "vector", length.alias("length")).repartitionByRange(parts, *order)
                        .sortWithinPartitions(*order).mapInPandas(blocks, f"part int, longest double, {ROWS}"))
-    first = unpacked(candidates.orderBy("part", F.desc("longest")).first(), width)
     reach = {r.part: r.longest for r in candidates.groupBy("part").agg(F.max("longest").alias("longest")).collect()}
+    first = unpacked(candidates.where(F.col("part") == min(reach)).first(), width)
 
     def query_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
