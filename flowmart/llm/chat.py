@@ -15,8 +15,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 def rendered(turns: str = "turns") -> Column:
     """Turns as marked messages. Markers inside a text are broken by a space."""
-    plain = lambda text: F.regexp_replace(text, r"<\|", "< |")
-    message = lambda t: F.concat(F.lit(START), plain(t["role"]), F.lit("\n"), plain(t["text"]), F.lit(f"{END}\n"))
+    plain = lambda text: F.regexp_replace(text, r"<\|", "< |")
+    message = lambda t: F.concat(F.lit(START), plain(t["role"]), F.lit("\n"), plain(t["text"]), F.lit(f"{END}\n"))
     return F.array_join(F.transform(turns, message), "")
 
 
@@ -28,10 +28,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     repeated row counts once; null roles and texts are read as empty. Of equal
     conversations the one with the smallest id stays, and ``n_snapshots`` counts them all.
     An empty table gives an empty result."""
-    whole = lambda c: F.coalesce(F.col(c), F.lit(""))
+    whole = lambda c: F.coalesce(F.col(c), F.lit(""))
     turn = F.struct("turn", whole("role").alias("role"), whole("text").alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
-    step = lambda hashes, t: F.concat(hashes, F.array(F.sha2(F.concat_ws(
+    step = lambda hashes, t: F.concat(hashes, F.array(F.sha2(F.concat_ws(
         "\x1f", F.coalesce(F.element_at(hashes, -1), F.lit("")), F.sha2(t["role"], 256), F.sha2(t["text"], 256)), 256)))
     none = F.array().cast("array<string>")
     logged = saved(grouped.withColumn("prefixes", F.aggregate(
