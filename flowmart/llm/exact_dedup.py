@@ -9,7 +9,7 @@ holds more than that share, so an ordinary shuffle by digest stays even.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmart.llm.common import read_table, saved, whole_text
+from flowmart.llm.common import document_key, keep_keys, read_table, saved, whole_text
 
 SUPPORT = 1 / 1024
 
@@ -45,12 +45,8 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged."""
-    winners = (text_groups(docs, id_col, text_col).where("kept")
-               .select(F.struct("id", "text_sha256").alias("winner")))
-    key = F.struct(F.col(f"`{id_col}`").alias("id"), F.sha2(whole_text(text_col), 256).alias("text_sha256"))
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key.alias("key"))
-    return (packed.join(winners, F.col("key") == F.col("winner"), "left_semi")
-            .dropDuplicates(["key"]).select("doc.*"))
+    kept = text_groups(docs, id_col, text_col).where("kept")
+    return keep_keys(docs, kept.select(document_key("id", F.col("text_sha256")).alias("key")), id_col, text_col)
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

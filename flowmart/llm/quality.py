@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.llm.common import labelled_sample, read_table, whole_text
+from flowmart.llm.common import filter_texts, labelled_sample, read_table, whole_text
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
 #: Labelled documents that are broadcast as neighbours, at most.
@@ -130,6 +130,12 @@ def score_quality(docs: DataFrame, model: NeighbourModel, id_col: str = "doc_id"
     return rows.mapInPandas(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")
 
 
+def drop_poor(docs: DataFrame, model: NeighbourModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score as good, all columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_texts(docs, lambda: lambda texts: shared.value.score(texts) >= GOOD, text_col)
+
+
 def held_out() -> Column:
     """A fifth of the documents, by their id, which the fit never sees."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

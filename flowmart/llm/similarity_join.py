@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.llm.common import read_table, saved, whole_text
+from flowmart.llm.common import document_key, keep_keys, read_table, saved, whole_text
 
 WORDS, SIMILARITY = 5, 0.8
 RUNS, DEPTH = 6, 2
@@ -230,6 +230,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.col("group_id").isNull() & (F.col("row") == F.col("first"))).alias("kept"))
 
 
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of similar texts, all columns unchanged."""
+    keyed = docs.select(document_key(id_col, F.sha2(whole_text(text_col), 256)).alias("key"), F.col(f"`{text_col}`").alias("text"))
+    kept = similar_texts(keyed, "key", "text").where("kept")
+    return keep_keys(docs, kept.select(F.col("id").alias("key")), id_col, text_col)
+
+
 def document_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its near copies: class, group and number of links."""
     return similar_texts(read_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")

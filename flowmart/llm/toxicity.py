@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.llm.common import labelled_sample, read_table, whole_text
+from flowmart.llm.common import filter_texts, labelled_sample, read_table, whole_text
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of words that count as terms, in letters.
@@ -155,6 +155,17 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
     return rows.mapInPandas(score, f"id {kind}, severity double, grade int, p_toxic double, toxic boolean")
 
 
+def drop_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are more likely clean than toxic, all columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge():
+        lookup = TermsOfWord(shared.value.terms)
+        return lambda texts: shared.value.exceedance(texts, lookup)[:, 0] < 0.5
+
+    return filter_texts(docs, judge, text_col)
+
+
 def document_model(spark: SparkSession, source_dir: str, docs: DataFrame) -> SeverityModel:
     labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return fit_severity(labelled_sample(docs, labels, FIT_ROWS))
