@@ -5,6 +5,7 @@ numeric type, and dirty values must survive until they are parsed on purpose.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -79,6 +80,29 @@ STAKES = _fields(
     ("total_earned", S), ("is_withdrawn", BooleanType()), ("withdrawn_at", L),
     ("withdrawn_amount", S),
 )
+MARKET_ITEMS = _fields(("item_key", S), ("item", S))
+MARKET_EVENTS = _fields(
+    ("transaction_hash", S), ("log_index", L), ("block_number", L), ("timestamp_", L),
+    ("kind", S), ("item_key", S), ("amount", S), ("wallet", S),
+)
+_HASH = StructType([StructField("hash", S, True)])
+TX_RECORDS = _fields(
+    ("transaction_hash", S), ("source", S), ("contract_name", S), ("contract_address", S),
+    ("called_at", S), ("method", S), ("block_number", L), ("fee", _fields(("value", S))),
+    ("sender", _HASH), ("receiver", _HASH), ("has_error", BooleanType()),
+    ("decoded_input", _fields(("parameters", ArrayType(_fields(("name", S), ("value", S)))))),
+    ("from_address", S), ("to_address", S), ("gas_used", L), ("status", L), ("gas_price", L),
+)
+APP_RECORDS = _fields(
+    ("record_id", L), ("entity", S), ("created_at", S), ("updated_at", S), ("address", S),
+    ("evm_address", S), ("auth_user_id", S), ("has_modified_username", BooleanType()),
+    ("metadata", _fields(("nickname", S), ("visits", L))), ("token_preference", S),
+    ("terms_accepted_at", S), ("uuid", S), ("email", S), ("country_code", S),
+    ("preferred_currency", S), ("display_currency", S), ("sats_tag", S),
+    ("last_accepted_terms", S), ("last_accepted_privacy_policy", S), ("account_status", S),
+    ("referral_source", S), ("withdrawal_addresses", _fields(("lightning", S), ("onchain", S))),
+    ("chain_connection", _fields(("address", S), ("status", S))),
+)
 
 RAW = {
     "token_registry": TOKEN_REGISTRY,
@@ -93,6 +117,10 @@ RAW = {
     "pool_swaps": POOL_SWAPS,
     "reserve_syncs": RESERVE_SYNCS,
     "stakes": STAKES,
+    "market_items": MARKET_ITEMS,
+    "market_events": MARKET_EVENTS,
+    "tx_records": TX_RECORDS,
+    "app_records": APP_RECORDS,
 }
 
 LOG_KEY = ["transaction_hash", "log_index"]
