@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.time import epoch_to_date
-from flowmart.sources.sinks import append_new_keys, new_location
+from flowmart.sources.sinks import append_new_keys, new_location, table_exists
 from flowmart.operators.filters import dedup_logs
+from flowmart.session import checkpoint_dir
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
 LOG_KEYS = ["transaction_hash", "log_index"]
@@ -47,11 +48,18 @@ def write_table(df: DataFrame, wh: Warehouse, layer: str, table: str) -> DataFra
 
 
 def merge_mart(df: DataFrame, wh: Warehouse, table: str, date_col: str = "date") -> DataFrame:
-    """Merge a daily mart on its dates: the months present in ``df`` are replaced
-    and other months kept (the table is partitioned by month so that a daily
-    series stays a handful of files). Returns the mart read back."""
-    keyed = df.withColumn("month", F.trunc(date_col, "month")).hint("rebalance", "month")
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
+    """Merge a daily mart on its dates: the dates present in ``df`` are replaced and all
+    others kept. The table is partitioned by month so that a daily series stays a handful
+    of files; only the months of the batch are rewritten. Returns the mart read back."""
+    keyed = df.withColumn("month", F.trunc(date_col, "month"))
+    if table_exists(df.sparkSession, wh.path(MARTS, table)):
+        checkpoint_dir(df.sparkSession)
+        keyed = keyed.checkpoint()
+        touched = wh.read(MARTS, table).join(keyed.select("month").distinct(), "month", "left_semi")
+        others = touched.join(keyed.select(date_col).distinct(), date_col, "left_anti")
+        # stored first, as the write replaces the files that it reads
+        keyed = keyed.unionByName(others).checkpoint()
+    (keyed.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
      .parquet(wh.path(MARTS, table)))
     return wh.read(MARTS, table).select(*df.columns)
 

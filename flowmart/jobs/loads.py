@@ -107,7 +107,8 @@ def validate_table_from(spark: SparkSession, source_dir: str) -> DataFrame:
 def conform_table_from(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conform raw bridge logs (lower-case names, temporal casts) into a new table."""
     return sinks.conform_and_create(Tables(spark, source_dir).bridge_events,
-                                    f"{sinks.new_location(spark, 'conform')}/bridge_events")
+                                    f"{sinks.new_location(spark, 'conform')}/bridge_events",
+                                    times=["timestamp_", "landed_at"])
 
 
 def create_layer_table_from(spark: SparkSession, source_dir: str) -> DataFrame:

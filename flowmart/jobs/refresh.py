@@ -57,7 +57,7 @@ def lending_refresh(spark: SparkSession, source_dir: str, warehouse: str | None
     positions = write_table(lending.open_positions(loans, liq), wh, STAGING, "open_positions")
     merge_mart(lending.daily(loans), wh, "loan_daily")
     write_table(lending.risk_distribution(positions), wh, MARTS, "loan_risk_distribution")
-    summary = lending.system_summary(loans, liq, positions, price)
+    summary = write_table(lending.system_summary(loans, liq, positions, price), wh, MARTS, "loan_system_summary")
     if summary_out is not None:
         summary_out.append(summary)
     return positions.select(*LENDING_REFRESH_COLUMNS)
@@ -81,6 +81,8 @@ def pools_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     merge_mart(pools.daily_volume(stats, dims), wh, "pool_daily_volume")
     merge_mart(pools.daily_fees(stats), wh, "pool_daily_fees")
     merge_mart(pools.protocol_tvl(liquidity), wh, "pool_protocol_tvl")
+    merge_mart(pools.protocol_volume(stats, dims), wh, "pool_protocol_volume")
+    merge_mart(pools.protocol_fees(stats), wh, "pool_protocol_fees")
     eff = write_table(pools.efficiency(liquidity, stats, dims), wh, MARTS, "pool_efficiency")
     summary = pools.summary(liquidity, stats, dims)
     metrics_snapshot({"pool_summary": summary, "pool_efficiency": eff}, {"job": "pools_refresh"},

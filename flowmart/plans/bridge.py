@@ -220,9 +220,10 @@ def daily_by_token(staged: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(WD(), nat)), zero_dec).alias("withdrawals_native"),
         F.count_if(DEP()).alias("deposit_count"),
         F.count_if(WD()).alias("withdrawal_count"),
+        # a sum of signed amounts keeps the 18th decimal, a difference of sums does not
+        F.coalesce(F.sum(F.when(DEP(), nat).when(WD(), -nat)), zero_dec).alias("net_flow_native"),
     )
-    d = d.withColumn("net_flow_usd", F.col("deposits_usd") - F.col("withdrawals_usd")).withColumn(
-        "net_flow_native", (F.col("deposits_native") - F.col("withdrawals_native")).cast("decimal(38,18)"))
+    d = d.withColumn("net_flow_usd", F.col("deposits_usd") - F.col("withdrawals_usd"))
     return d.select(
         "date", "symbol", "deposits_usd", "withdrawals_usd", "deposits_native",
         "withdrawals_native", "deposit_count", "withdrawal_count", "net_flow_usd",

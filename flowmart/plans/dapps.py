@@ -23,9 +23,6 @@ META = StructType([StructField(n, StringType(), True) for n in ("document_id", "
 TRANSACTION = StructType([StructField(n, StringType(), True) for n in (
     "transaction_hash", "timestamp", "amount", "fee", "transaction_type", "from", "to")])
 
-# transaction types are a small set of labels; a document set with more is not a
-# set of application documents
-MAX_TYPES = 1000
 PIVOTED = {  # metric -> value for a type absent on a day
     "transaction_count": 0, "total_amount": 0.0, "avg_amount": None, "median_amount": None,
     "total_fees": 0.0, "avg_fees": None, "unique_senders": 0, "unique_receivers": 0,
@@ -69,7 +66,8 @@ def daily(staged: DataFrame, types: list[str] | None = None) -> DataFrame:
     with transaction, amount and fee totals over all types (``*_all``).
 
     Counts and sums of a type absent on a day are 0, its means and median null.
-    ``types`` fixes the type columns; by default they are the types present.
+    ``types`` fixes the type columns; by default they are the types present. Where there
+    are too many for columns, ``daily_by_type`` holds the same figures as rows.
     """
     long = daily_by_type(staged)
     if types is None:
@@ -77,10 +75,7 @@ def daily(staged: DataFrame, types: list[str] | None = None) -> DataFrame:
         # type list and the pivot read the same rows instead of aggregating twice
         checkpoint_dir(long.sparkSession)
         long = long.checkpoint()
-        found = long.select("transaction_type").distinct().limit(MAX_TYPES + 1).collect()
-        if len(found) > MAX_TYPES:
-            raise ValueError(f"more than {MAX_TYPES} transaction types")
-        types = sorted(r[0] for r in found)
+        types = sorted(r[0] for r in long.select("transaction_type").distinct().collect())
     cols = []
     for t in types:
         hit = F.col("transaction_type") == F.lit(t)

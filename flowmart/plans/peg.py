@@ -58,7 +58,7 @@ def price_updates(syncs: DataFrame, dpools: DataFrame) -> DataFrame:
     s = syncs.select(
         "transaction_hash", "log_index", "block_number", "timestamp_", "reserve0", "reserve1",
         normalize_address("pool").alias("_pool_addr"))
-    return price_from_sync_rows(lookup_join(dedup_logs(s), dpools, "_pool_addr", "inner"))
+    return price_from_sync_rows(dedup_logs(lookup_join(s, dpools, "_pool_addr", "inner")))
 
 
 def price_from_sync_rows(j: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def swap_prices(swaps: DataFrame, dpools: DataFrame, as_of=None, hours: int = 24
     (as_of - hours, as_of]: other out over pegged in, else other in over pegged out,
     each pair only when both are positive; other swaps are dropped.
     ``as_of`` defaults to the latest swap time."""
-    s = dedup_logs(swaps).select(
+    s = swaps.select(
         "transaction_hash", "log_index", "amount0_in", "amount0_out", "amount1_in", "amount1_out",
         epoch_to_timestamp("timestamp_").alias("ts"), normalize_address("pool").alias("_pool_addr"))
     spark = swaps.sparkSession
@@ -143,7 +143,7 @@ def swap_prices(swaps: DataFrame, dpools: DataFrame, as_of=None, hours: int = 24
         anchor = spark.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
     lo = F.col("_as_of") - F.make_dt_interval(hours=F.lit(hours))
     s = s.crossJoin(F.broadcast(anchor)).where((F.col("ts") > lo) & (F.col("ts") <= F.col("_as_of")))
-    j = lookup_join(s, dpools, "_pool_addr", "inner")
+    j = dedup_logs(lookup_join(s, dpools, "_pool_addr", "inner"))
 
     def amt(c, leg):
         return scale_amount(c, F.coalesce(F.col(f"decimals{leg}"), F.lit(DEFAULT_DECIMALS))).cast("double")

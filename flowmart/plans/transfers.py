@@ -69,7 +69,9 @@ def supply_daily(staged: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_burn, F.col("_n"))), F.lit(0)).cast("long").alias("burn_count"),
         F.coalesce(F.sum(F.when(is_burn, F.col("_amt"))), _zero()).cast("decimal(38,18)").alias("burn_amount"),
         F.count_if(is_mint & F.col("wallet").isNotNull()).alias("minters"),
-        F.count_if(is_burn & F.col("wallet").isNotNull()).alias("burners"))
+        F.count_if(is_burn & F.col("wallet").isNotNull()).alias("burners"),
+        # a sum of signed amounts keeps the 18th decimal, a difference of sums does not
+        F.sum(F.when(is_mint, F.col("_amt")).otherwise(-F.col("_amt"))).alias("_net"))
     cm = win.running_total("mint_amount", "date").cast("decimal(38,18)")
     cb = win.running_total("burn_amount", "date").cast("decimal(38,18)")
     return d.select(
@@ -77,7 +79,7 @@ def supply_daily(staged: DataFrame) -> DataFrame:
         win.rolling_mean(F.col("mint_amount").cast("double"), 7, "date").alias("mint_amount_ma7"),
         win.rolling_mean(F.col("burn_amount").cast("double"), 7, "date").alias("burn_amount_ma7"),
         cm.alias("cumulative_minted"), cb.alias("cumulative_burned"),
-        (cm - cb).cast("decimal(38,18)").alias("net_supply"))
+        win.running_total("_net", "date").cast("decimal(38,18)").alias("net_supply"))
 
 
 def vault_summary(staged: DataFrame) -> DataFrame:
@@ -90,8 +92,9 @@ def vault_summary(staged: DataFrame) -> DataFrame:
         F.count_distinct(F.when(dep, F.col("to_address"))).alias("depositors"),
         F.coalesce(F.sum(F.when(wd, amt)), _zero()).cast("decimal(38,18)").alias("withdrawal_amount"),
         F.count_if(wd).alias("withdrawal_count"),
-        F.count_distinct(F.when(wd, F.col("from_address"))).alias("withdrawers"))
-    return a.withColumn("tvl", (F.col("deposit_amount") - F.col("withdrawal_amount")).cast("decimal(38,18)"))
+        F.count_distinct(F.when(wd, F.col("from_address"))).alias("withdrawers"),
+        F.coalesce(F.sum(F.when(dep, amt).when(wd, -amt)), _zero()).alias("tvl"))
+    return a
 
 
 def vault_daily(staged: DataFrame) -> DataFrame:
@@ -106,8 +109,8 @@ def vault_daily(staged: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(dep, amt)), _zero()).cast("decimal(38,18)").alias("deposit_amount"),
         F.count_if(wd).alias("withdrawal_count"),
         F.coalesce(F.sum(F.when(wd, amt)), _zero()).cast("decimal(38,18)").alias("withdrawal_amount"),
-        F.count_distinct("to_address").alias("receivers"))
-    d = d.withColumn("net_flow", (F.col("deposit_amount") - F.col("withdrawal_amount")).cast("decimal(38,18)"))
+        F.count_distinct("to_address").alias("receivers"),
+        F.coalesce(F.sum(F.when(dep, amt).when(wd, -amt)), _zero()).alias("net_flow"))
     return d.select("date", "volume", "deposit_count", "deposit_amount", "withdrawal_count", "withdrawal_amount",
                     "net_flow", win.running_total("net_flow", "date").cast("decimal(38,18)").alias("tvl"),
                     "receivers")
@@ -157,10 +160,11 @@ def supply_snapshot(staged: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(mint, amt)), _zero()).cast("decimal(38,18)").alias("minted"),
         F.coalesce(F.sum(F.when(burn, amt)), _zero()).cast("decimal(38,18)").alias("burned"),
         F.count_distinct("from_address").alias("senders"), F.count_distinct("to_address").alias("receivers"),
+        F.coalesce(F.sum(F.when(mint & ~burn, amt).when(burn & ~mint, -amt)), _zero()).alias("supply"),
         F.max("ts").alias("as_of"))
     return facts.join(holders, "address", "left").select(
         F.col("address").alias("token"), "symbol", "token_type", "decimals", "transfers", "minted", "burned",
-        (F.col("minted") - F.col("burned")).cast("decimal(38,18)").alias("supply"),
+        "supply",
         F.coalesce("holders", F.lit(0)).cast("long").alias("holders"), "senders", "receivers", "as_of")
 
 

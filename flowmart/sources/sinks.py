@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowmart.functions.time import epoch_to_timestamp
 from flowmart.functions.amounts import is_bad_amount
 from flowmart.operators import windows as win
 from flowmart.session import checkpoint_dir
@@ -242,45 +243,31 @@ def create_layer_table(df: DataFrame, namespace: str, table: str, location: str
     return spark.table(name)
 
 
-def looks_temporal(name: str) -> bool:
-    """Naming rule for temporal columns: contains ``time`` or ``date``, ends in ``_``,
-    or is ``created``/``updated``."""
-    n = name.lower()
-    return "time" in n or "date" in n or n.endswith("_") or n in ("created", "updated")
-
-
-def conform_table(df: DataFrame, not_temporal=(), temporal=()) -> DataFrame:
-    """Lower-case column names and cast temporal-looking text or epoch columns to
-    timestamps (epochs by magnitude; ISO text leniently). ``not_temporal`` and
-    ``temporal`` override the naming rule."""
-    from flowmart.functions.time import epoch_to_timestamp
-
+def conform_table(df: DataFrame, times=()) -> DataFrame:
+    """Lower-case column names and turn the columns declared in ``times`` into timestamps:
+    numbers as epochs of any unit, text as an epoch or an ISO time (else null). All other
+    columns keep their type and values."""
+    declared = {c.lower() for c in times}
     out = df.toDF(*[c.lower() for c in df.columns])
-    skip = {c.lower() for c in not_temporal}
-    force = {c.lower() for c in temporal}
-    for field in out.schema.fields:
-        c = field.name
-        if c in skip or not (looks_temporal(c) or c in force):
+    for name, kind in out.dtypes:
+        if name not in declared or kind == "timestamp":
             continue
-        t = field.dataType.simpleString()
-        if t in ("bigint", "int", "double"):
-            out = out.withColumn(c, epoch_to_timestamp(F.col(c)))
-        elif t == "string":
-            txt = F.col(c)
-            out = out.withColumn(c, F.coalesce(
-                F.when(txt.rlike(r"^\s*[0-9]{9,17}\s*$"), epoch_to_timestamp(F.trim(txt).cast("long"))),
-                F.try_to_timestamp(txt)))
-        elif t == "date":
-            out = out.withColumn(c, F.col(c).cast("timestamp"))
+        if kind == "string":
+            epoch = F.expr(f"try_cast(trim(`{name}`) as bigint)")
+            value = F.coalesce(epoch_to_timestamp(epoch), F.try_to_timestamp(F.col(name)))
+        elif kind == "date":
+            value = F.col(name).cast("timestamp")
+        else:
+            value = epoch_to_timestamp(F.col(name))
+        out = out.withColumn(name, value)
     return out
 
 
-def conform_and_create(df: DataFrame, path: str, not_temporal=(), temporal=(), fmt: str = "parquet") -> DataFrame:
+def conform_and_create(df: DataFrame, path: str, times=(), fmt: str = "parquet") -> DataFrame:
     """Conform ``df`` and create the table at ``path`` if absent; returns the table."""
     spark = df.sparkSession
-    conformed = conform_table(df, not_temporal, temporal)
     if not table_exists(spark, path):
-        conformed.write.mode("errorifexists").format(fmt).save(path)
+        conform_table(df, times).write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
 
 

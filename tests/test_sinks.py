@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from flowmart.jobs import loads, refresh
+from flowmart.jobs import layers, loads, refresh
 from flowmart.plans import bridge
 from flowmart.sources import sinks
 from flowmart.sources.tables import Tables
@@ -81,12 +81,26 @@ def test_conform_table_names_and_times(spark):
     # mixed-case names and temporal-looking columns, made up for the test
     df = spark.createDataFrame([("1748807376", "2026-01-05", "0xab", 3.0)],
                                "timestamp_ string, Created_Date string, transactionHash_ string, Amount_USD double")
-    out = sinks.conform_table(df, not_temporal=["transactionHash_"])
+    out = sinks.conform_table(df, times=["timestamp_", "Created_Date"])
     assert out.columns == ["timestamp_", "created_date", "transactionhash_", "amount_usd"]
     r = out.first()
     assert r["timestamp_"].year == 2025 and r["created_date"].day == 5 and r["transactionhash_"] == "0xab"
 
 
+def test_conform_table_leaves_undeclared_text_alone(spark):
+    df = spark.createDataFrame([("alice", "soon")], "Candidate string, time_note string")  # made up for the test
+    assert tuple(sinks.conform_table(df).first()) == ("alice", "soon")
+
+
+def test_merge_mart_keeps_dates_absent_from_the_batch(spark, tmp_path):
+    wh = layers.Warehouse(spark, str(tmp_path / "wh"))
+    days = lambda *rows: spark.createDataFrame(rows, "day string, n long").selectExpr("date(day) as date", "n")
+    layers.merge_mart(days(("2026-01-01", 1), ("2026-01-02", 2), ("2026-02-01", 3)), wh, "m")
+    merged = layers.merge_mart(days(("2026-01-02", 20), ("2026-01-03", 30)), wh, "m")
+    assert sorted((r.date.isoformat(), r.n) for r in merged.collect()) == [
+        ("2026-01-01", 1), ("2026-01-02", 20), ("2026-01-03", 30), ("2026-02-01", 3)]
+
+
 def test_create_layer_table_refuses_loaded_table(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "x int")
     t = sinks.create_layer_table(df, "test_layer", "first_load", str(tmp_path / "ns"))
