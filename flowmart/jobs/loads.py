@@ -54,11 +54,11 @@ def staging_merge_by_key_from(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def append_with_ids_from(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Append stake rows in stake_id order with consecutive ids after the target's maximum."""
+    """Append stake rows in stake_id order with consecutive ids after the target's maximum;
+    returns the appended rows."""
     target = target or f"{sinks.new_location(spark, 'append-ids')}/stakes"
     stakes = Tables(spark, source_dir).stakes.select("stake_id")
-    sinks.append_with_ids(stakes, target, ["stake_id"])
-    return spark.read.parquet(target).select("id", "stake_id")
+    return sinks.append_with_ids(stakes, target, ["stake_id"]).select("id", "stake_id")
 
 
 def dated_export_from(spark: SparkSession, source_dir: str, as_of: str | None = None,

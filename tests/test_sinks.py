@@ -87,6 +87,13 @@ def test_conform_table_names_and_times(spark):
     assert r["timestamp_"].year == 2025 and r["created_date"].day == 5 and r["transactionhash_"] == "0xab"
 
 
+def test_append_with_ids_job_returns_only_new_rows(spark, sf001, tmp_path):
+    target = str(tmp_path / "stakes")
+    first, again = (loads.append_with_ids_from(spark, sf001, target) for _ in range(2))
+    count = first.count()
+    assert again.count() == count and again.agg(F.min("id")).first()[0] == count + 1
+
+
 def test_conform_table_leaves_undeclared_text_alone(spark):
     df = spark.createDataFrame([("alice", "soon")], "Candidate string, time_note string")  # made up for the test
     assert tuple(sinks.conform_table(df).first()) == ("alice", "soon")
