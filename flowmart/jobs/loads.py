@@ -45,8 +45,9 @@ def staging_merge_by_key_from(spark: SparkSession, source_dir: str) -> DataFrame
     The target starts as the states known from the logs that landed in the first
     half of the landing period; the batch is every borrower's newest state."""
     updates = Tables(spark, source_dir).trove_updates
-    mid = updates.agg(F.percentile(F.unix_micros("landed_at"), 0.5).alias("_mid"))
-    early = updates.crossJoin(F.broadcast(mid)).where(F.unix_micros("landed_at") <= F.col("_mid"))
+    landed = F.unix_micros("landed_at")
+    mid = updates.agg(((F.min(landed) + F.max(landed)) / 2).alias("_mid"))
+    early = updates.crossJoin(F.broadcast(mid)).where(landed <= F.col("_mid"))
     root = sinks.new_location(spark, "merge-by-key")
     latest_trove_states(early).write.parquet(f"{root}/v0")
     return sinks.merge_into_new_location(latest_trove_states(updates), f"{root}/v0", ["borrower_key"],

@@ -2,11 +2,12 @@
 
 Spark's ``percentile``/``median`` aggregates merge every distinct value of a
 group into one buffer in one task: over a whole event table (the median swap,
-the median loan) that buffer grows with the data. Here the values are instead
-range-partitioned on ``(group, value)`` -- so even a group holding a third of
-the rows is spread over many slices -- and each row's rank is its position in
-its slice plus the number of the group's rows in earlier slices. Only the rows
-at the ranks a percentile needs leave their slice.
+the median loan) that buffer grows with the data. Here equal values are first
+counted, so a value that half the rows share becomes one row. The distinct values
+are range-partitioned on ``(group, value)`` -- so even a group holding a third of
+them is spread over many slices -- and a value's ranks follow from the counts before
+it in its slice and in the group's earlier slices. Only the values at the ranks a
+percentile needs leave their slice.
 
 The result equals Spark's ``percentile`` with linear interpolation: for ``n``
 non-null values and fraction ``p`` the position is ``p * (n - 1)``, and a
@@ -40,20 +41,24 @@ def exact_percentiles(df: DataFrame, value: str, fractions: dict[str, float],
     """
     group = list(group or [])
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    ranged = ordered_slices(vals, [*group, "_v"], n)
-    per_slice = ranged.groupBy(*group, "_slice").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    ranged = ordered_slices(counted, [*group, "_v"], n)
+    per_slice = ranged.groupBy(*group, "_slice").agg(F.sum("_c").alias("_c"))
     by_group = Window.partitionBy(*group) if group else Window.partitionBy()
     offsets = per_slice.select(
-        *group, "_slice", "_first",
+        *group, "_slice",
         F.coalesce(F.sum("_c").over(by_group.orderBy("_slice").rowsBetween(UNB, -1)), F.lit(0)).alias("_off"),
         F.sum("_c").over(by_group).alias("_n"))
 
+    def at(rank: Column) -> Column:
+        """Whether the value's copies cover ``rank``."""
+        return (rank > F.col("_last") - F.col("_c")) & (rank <= F.col("_last"))
+
     needed = None
     for p in fractions.values():
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        hit = (F.col("_r") == F.floor(pos) + 1) | (F.col("_r") == F.ceil(pos) + 1)
+        hit = at(F.floor(pos) + 1) | at(F.ceil(pos) + 1)
         needed = hit if needed is None else needed | hit
 
     # overall, the offsets hold one row per slice; per group at most one row per
@@ -61,17 +66,19 @@ def exact_percentiles(df: DataFrame, value: str, fractions: dict[str, float],
     small = bounded_broadcast(offsets) if group else F.broadcast(offsets)
     cond = _null_safe_on("r", "o", group)
     slice_on = F.col("r._slice") == F.col("o._slice")
-    joined = ranged.alias("r").join(small.alias("o"), slice_on if cond is None else cond & slice_on)
+    in_slice = Window.partitionBy("_slice", *group).orderBy("_v").rowsBetween(UNB, 0)
+    ranked = ranged.withColumn("_upto", F.sum("_c").over(in_slice))
+    joined = ranked.alias("r").join(small.alias("o"), slice_on if cond is None else cond & slice_on)
     picked = joined.select(
         *[F.col(f"r.{g}").alias(g) for g in group], F.col("r._v").cast("double").alias("_v"),
-        (F.col("o._off") + F.col("r._id") - F.col("o._first") + 1).alias("_r"), F.col("o._n").alias("_n"),
+        F.col("r._c").alias("_c"), (F.col("o._off") + F.col("r._upto")).alias("_last"), F.col("o._n").alias("_n"),
     ).where(needed)
 
     aggs = []
     for name, p in fractions.items():
         row_pos = F.lit(float(p)) * (F.col("_n") - 1)
-        v_lo = F.max(F.when(F.col("_r") == F.floor(row_pos) + 1, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_r") == F.ceil(row_pos) + 1, F.col("_v")))
+        v_lo = F.max(F.when(at(F.floor(row_pos) + 1), F.col("_v")))
+        v_hi = F.max(F.when(at(F.ceil(row_pos) + 1), F.col("_v")))
         pos = F.lit(float(p)) * (F.first("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs.append(F.when(lo == hi, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi).alias(name))

@@ -3,9 +3,9 @@
 Indexer pages look like ``{"data": {"<entity>": [ {...}, ... ]}, "errors": [...]}``;
 cursor-paged explorer responses like ``{"items": [...], "next_page_params": {...}}``;
 application envelopes carry metadata beside a ``transactions`` array. A page that
-is not valid JSON, reports errors, or lacks its entity list is malformed: the read
-fails on it, or moves it to a reject table on request, and never silently keeps a
-partial result.
+is not valid JSON, reports errors, or holds no list is malformed: the read fails on
+it, or moves its text to a reject table on request, and never silently keeps a partial
+result. Pages of another entity in the same folder are left to that entity's read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from flowmart.functions.structs import flatten_struct
 
-CORRUPT = "_corrupt_record"
+CORRUPT, RAW = "_corrupt_record", "_raw_page"
 
 
 class MalformedPageError(ValueError):
@@ -22,9 +22,12 @@ class MalformedPageError(ValueError):
 
 
 def _read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One row per page: its file, its text and the fields of ``schema``."""
     full = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
-    return (spark.read.schema(full).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .json(path).withColumn("_page", F.col("_metadata.file_path")))
+    text = spark.read.text(path).select(F.col("_metadata.file_path").alias("_page"), F.col("value").alias(RAW))
+    parsed = text.where(F.trim(RAW) != "").withColumn(
+        "_doc", F.from_json(RAW, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+    return parsed.select("_page", RAW, "_doc.*")
 
 
 def _split(pages: DataFrame, malformed, on_malformed: str, reject_path: str | None) -> DataFrame:
@@ -34,12 +37,10 @@ def _split(pages: DataFrame, malformed, on_malformed: str, reject_path: str | No
             raise MalformedPageError("a landed page is malformed")
     elif on_malformed == "quarantine":
         if reject_path:
-            flagged.where("_bad").select("_page", F.coalesce(F.col(CORRUPT), F.to_json(F.struct(
-                *[c for c in pages.columns if c not in (CORRUPT, "_page")]))).alias("page")).write.mode(
-                "append").json(reject_path)
+            flagged.where("_bad").select("_page", F.col(RAW).alias("page")).write.mode("append").json(reject_path)
     else:
         raise ValueError(f"on_malformed must be fail or quarantine, not {on_malformed!r}")
-    return flagged.where(~F.col("_bad")).drop("_bad", CORRUPT)
+    return flagged.where(~F.col("_bad")).drop("_bad", CORRUPT, RAW)
 
 
 def read_entity_pages(spark: SparkSession, path: str, entity: str, item_schema: StructType,
@@ -56,7 +57,9 @@ def read_entity_pages(spark: SparkSession, path: str, entity: str, item_schema:
     ])
     pages = _read_json(spark, path, schema)
     items = F.col("data").getField(entity)
-    malformed = (F.col(CORRUPT).isNotNull() | items.isNull()
+    held = F.json_object_keys(F.get_json_object(RAW, "$.data"))
+    of_other = F.coalesce((F.size(held) > 0) & ~F.array_contains(held, entity), F.lit(False))
+    malformed = (F.col(CORRUPT).isNotNull() | (items.isNull() & ~of_other)
                  | (F.coalesce(F.size("errors"), F.lit(0)) > 0))
     good = _split(pages, malformed, on_malformed, reject_path)
     rows = good.select("_page", F.posexplode(F.col("data").getField(entity)).alias("_pos", "_item"))

@@ -96,7 +96,8 @@ def peg_alerts(spark: SparkSession, landing: str, dollar_pools: DataFrame, sink:
                checkpoint: str | None = None, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Price each reserve update of a dollar pool as it arrives (a stream-static
-    join) and append its alert level to ``sink``, each update once."""
+    join) and append its alert level to ``sink``, each update once. The sink is
+    partitioned by month, and a batch is compared with the months it touches only."""
     ckpt = checkpoint or new_location(spark, "peg-alerts-checkpoint")
     stream = read_landed(spark, landing, schemas.RESERVE_SYNCS, file_glob, max_files_per_trigger)
     keyed = stream.select("transaction_hash", "log_index", "block_number", "timestamp_", "reserve0", "reserve1",
@@ -104,12 +105,13 @@ def peg_alerts(spark: SparkSession, landing: str, dollar_pools: DataFrame, sink:
     priced = peg.alert_columns(peg.price_from_sync_rows(keyed.join(F.broadcast(dollar_pools), "_pool_addr")))
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        append_new_keys(batch.dropDuplicates(LOG_KEYS), sink, LOG_KEYS)
+        monthly = batch.dropDuplicates(LOG_KEYS).withColumn(EVENT_MONTH, F.trunc("ts", "month"))
+        append_new_keys(monthly, sink, LOG_KEYS, partition_by=[EVENT_MONTH])
 
     _run(priced, handle, ckpt)
     if not table_exists(spark, sink):
         return spark.createDataFrame([], priced.schema)
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop(EVENT_MONTH)
 
 
 # ---------------------------------------------------------------- entry points (spark, source_dir)

@@ -54,3 +54,13 @@ def test_envelope_split(spark, tmp_path):
     txs, m = read_envelope(spark, str(tmp_path / "d.json"), meta, tx, copy_meta=("dapp_name",))
     assert txs.count() == 2 and set(txs.columns) >= {"dapp_name", "transaction_hash", "amount"}
     assert m.first()["transaction_rows"] == 2
+
+
+def test_pages_of_another_entity_are_not_rejected(spark, tmp_path):
+    # pages made up for the test
+    bad = ["{cut", '{"data": {}}', '{"data": {"deposits": null}}']
+    _write(tmp_path / "p.json", [{"data": {"deposits": [{"amount": "1"}]}}, {"data": {"withdrawals": [{"amount": "2"}]}}, *bad])
+    rows = read_entity_pages(spark, str(tmp_path / "p.json"), "deposits", ITEM, on_malformed="quarantine",
+                             reject_path=str(tmp_path / "rejects"))
+    assert [r["amount"] for r in rows.collect()] == ["1"]
+    assert sorted(r["page"] for r in spark.read.json(str(tmp_path / "rejects")).collect()) == sorted(bad)

@@ -187,3 +187,16 @@ def test_bounded_broadcast_rechecks_grown_dimension(spark, tmp_path):
     spark.createDataFrame([(3, "c")], "k int, v string").write.mode("append").parquet(path)
     grown = spark.read.parquet(path)
     assert bounded_broadcast(grown, max_rows=2) is grown       # new file: checked again, now too large
+
+
+def test_exact_percentiles_count_equal_values_first(spark, monkeypatch):
+    from flowmart.operators import quantiles
+
+    sliced = []
+    keep = quantiles.ordered_slices
+    monkeypatch.setattr(quantiles, "ordered_slices", lambda df, *a: sliced.append(df.count()) or keep(df, *a))
+    df = spark.range(2000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 ELSE id END AS x")
+    row = quantiles.exact_percentiles(df, "x", {"q1": 0.25, "m": 0.5, "q3": 0.75}, slices=4).first()
+    # 1000 zeros, then 1, 3, ... 1999: the median lies between the last zero and 1
+    assert (row["q1"], row["m"], row["q3"]) == (0.0, 0.5, 999.5)
+    assert sliced == [1001]
