@@ -42,10 +42,6 @@ def is_bad_amount(raw) -> Column:
     return ~F.coalesce(t.rlike(r"^[0-9]{1,38}$"), F.lit(False))
 
 
-def to_double(c) -> Column:
-    return _col(c).cast("double")
-
-
 def nan_to_null(c) -> Column:
     """Spark orders NaN above every number; turn it into null on entry."""
     c = _col(c)

@@ -14,7 +14,3 @@ def normalize_address(c) -> Column:
 def slug(c) -> Column:
     """Lower-cased text with every run of non-alphanumerics replaced by ``_``."""
     return F.regexp_replace(F.lower(c if not isinstance(c, str) else F.col(c)), r"[^a-z0-9]+", "_")
-
-
-def composite_key(*cols) -> Column:
-    return F.concat_ws("|", *cols)

@@ -52,8 +52,8 @@ def lending_refresh(spark: SparkSession, source_dir: str, warehouse: str | None
     price = lending.collateral_price(token_dimension(t.token_registry, t.price_quotes))
     raw_updates = land_raw(t.trove_updates, wh, "trove_updates")
     raw_liq = land_raw(t.trove_liquidations, wh, "trove_liquidations")
-    loans = write_table(lending.stage_loans(raw_updates, price), wh, STAGING, "loans")
-    liq = write_table(lending.stage_liquidations(raw_liq), wh, STAGING, "liquidations")
+    loans = write_table(lending.stage_loans(raw_updates, price, deduplicated=True), wh, STAGING, "loans")
+    liq = write_table(lending.stage_liquidations(raw_liq, deduplicated=True), wh, STAGING, "liquidations")
     positions = write_table(lending.open_positions(loans, liq), wh, STAGING, "open_positions")
     merge_mart(lending.daily(loans), wh, "loan_daily")
     write_table(lending.risk_distribution(positions), wh, MARTS, "loan_risk_distribution")
@@ -75,7 +75,7 @@ def pools_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     dims = pool_dimension(t.pool_registry, t.token_registry, t.price_quotes)
     syms = symbol_dimension(t.token_registry, t.price_quotes)
     raw = land_raw(t.pool_events, wh, "pool_events")
-    liquidity = write_table(pools.stage_liquidity(raw, dims), wh, STAGING, "pool_liquidity")
+    liquidity = write_table(pools.stage_liquidity(raw, dims, deduplicated=True), wh, STAGING, "pool_liquidity")
     stats = write_table(pools.stage_stats(t.pool_day_stats, dims, syms), wh, STAGING, "pool_stats")
     tvl = merge_mart(pools.refresh_mart(liquidity), wh, "pool_daily_tvl")
     merge_mart(pools.daily_volume(stats, dims), wh, "pool_daily_volume")
@@ -98,7 +98,8 @@ def swaps_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     dims = pool_dimension(t.pool_registry, t.token_registry, t.price_quotes)
     raw_swaps = land_raw(t.pool_swaps, wh, "pool_swaps")
     raw_events = land_raw(t.pool_events, wh, "pool_events")
-    rows = swaps.with_fees(swaps.stage_swaps(raw_swaps, dims), swaps.stage_fees(raw_events, dims))
+    rows = swaps.with_fees(swaps.stage_swaps(raw_swaps, dims, deduplicated=True),
+                           swaps.stage_fees(raw_events, dims, deduplicated=True))
     rows = write_table(rows, wh, STAGING, "swaps_with_fees")
     write_table(swaps.pool_metrics(rows), wh, MARTS, "swap_pool_metrics")
     merge_mart(swaps.daily(rows), wh, "swap_daily")
@@ -112,7 +113,8 @@ def vaults_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     t = Tables(spark, source_dir)
     wh = Warehouse(spark, warehouse, "vaults")
     raw = land_raw(t.token_transfers, wh, "token_transfers")
-    staged = transfers.stage(raw, token_dimension(t.token_registry, t.price_quotes))
+    staged = transfers.stage(raw, token_dimension(t.token_registry, t.price_quotes), transfers.VAULT_SHARES,
+                             deduplicated=True)
     classified = write_table(transfers.vault_transfers(staged), wh, STAGING, "vault_transfers")
     return merge_mart(transfers.vault_daily(classified.withColumn("token_type", F.lit("vault_share"))), wh,
                       "vault_daily")

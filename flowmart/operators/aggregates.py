@@ -7,16 +7,6 @@ from pyspark.sql import functions as F
 from flowmart.functions.time import month_end, week_ending_sunday, week_starting_sunday
 
 
-def sum_if(cond: Column, value) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.sum(F.when(cond, v))
-
-
-def count_distinct_if(cond: Column, value) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.count_distinct(F.when(cond, v))
-
-
 def calendar_spine(df: DataFrame, label: str, step: str) -> DataFrame:
     """Every label from the smallest to the largest in ``df`` (``step`` is an
     interval literal such as ``'7 days'`` or ``'1 month'``)."""
@@ -63,22 +53,6 @@ def resample_calendar(daily: DataFrame, date_col: str, freq: str, sums: list[str
     return out
 
 
-def value_counts_map(df: DataFrame, keys: list[str], value: str, out: str = "counts") -> DataFrame:
-    """Per group of ``keys``, a map from each value to its row count."""
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.groupBy(*keys).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(value, "_n")))).alias(out)
-    )
-
-
-def share_of_total(df: DataFrame, value: str, out: str, scale: float = 100.0) -> DataFrame:
-    """Each row's ``value`` over the grand total x ``scale``; null on a zero total."""
-    total = df.agg(F.sum(value).alias("_total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(
-        out, F.try_divide(F.col(value).cast("double"), F.col("_total").cast("double")) * F.lit(scale)
-    ).drop("_total")
-
-
 def weighted_mean(x, w) -> Column:
     """sum(x*w)/sum(w); the plain mean of x when sum(w) <= 0."""
     x = F.col(x) if isinstance(x, str) else x

@@ -1,20 +1,15 @@
 """Row-level classification, banding and filtering operators."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ZERO_ADDRESS = "0x0000000000000000000000000000000000000000"
 
 
-def dedup_logs(df: DataFrame, keys=("transaction_hash", "log_index")) -> DataFrame:
-    """One row per log key. Replayed pages repeat logs exactly, so any copy will do."""
-    return df.dropDuplicates(list(keys))
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """The first row of each key in the given order (``row_number() = 1``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def dedup_logs(df: DataFrame, keys=("transaction_hash", "log_index"), deduplicated: bool = False) -> DataFrame:
+    """One row per log key. Replayed pages repeat logs exactly, so any copy will do.
+    Rows of a keyed raw table are ``deduplicated`` already and pass without a shuffle."""
+    return df if deduplicated else df.dropDuplicates(list(keys))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -61,11 +56,6 @@ def rule_score(rules: list[tuple[Column, int]]) -> Column:
     return total
 
 
-def signed_flow(is_inflow: Column, amount) -> Column:
-    a = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(is_inflow, a).otherwise(-a)
-
-
 def multi_label(df: DataFrame, rules: list[tuple[Column, object]], out: str) -> DataFrame:
     """One output row for each rule a row meets, in one scan."""
     tags = F.array_compact(F.array(*[F.when(cond, F.lit(tag)) for cond, tag in rules]))

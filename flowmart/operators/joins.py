@@ -34,25 +34,6 @@ def lookup_join(df: DataFrame, dim: DataFrame, on, how: str = "left",
     return df.join(bounded_broadcast(dim, max_rows), on, how)
 
 
-def lookup_label(df: DataFrame, column: str, mapping: DataFrame, key: str, value: str,
-                 case_insensitive: bool = True, keep_miss: bool = True,
-                 out: str | None = None) -> DataFrame:
-    """Replace ``column`` by its label from a two-column mapping.
-
-    A miss keeps the (lower-cased, when case-insensitive) input if ``keep_miss``,
-    else gives null.
-    """
-    out = out or column
-    probe = F.lower(F.col(column)) if case_insensitive else F.col(column)
-    m = mapping.select(
-        (F.lower(F.col(key)) if case_insensitive else F.col(key)).alias("_lk"),
-        F.col(value).alias("_lv"),
-    )
-    joined = lookup_join(df.withColumn("_lk", probe), m, "_lk")
-    label = F.coalesce(F.col("_lv"), F.col("_lk")) if keep_miss else F.col("_lv")
-    return joined.withColumn(out, label).drop("_lk", "_lv")
-
-
 def exclude_keys(df: DataFrame, other: DataFrame, keys) -> DataFrame:
     """Rows of ``df`` whose key does not appear in ``other`` (distributed anti join)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -67,11 +48,6 @@ def align_series(left: DataFrame, right: DataFrame, keys, fill: float = 0) -> Da
     return joined.fillna(fill, subset=values)
 
 
-def cross_join_snapshot(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table (a scalar snapshot) to every row."""
-    return df.crossJoin(F.broadcast(one_row))
-
-
 def natural_outer_merge(left: DataFrame, right: DataFrame) -> DataFrame:
     """Full join on every shared column, null-safe; equals a union when nothing matches."""
     shared = [c for c in left.columns if c in right.columns]

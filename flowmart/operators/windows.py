@@ -73,13 +73,6 @@ def deaccumulate(c, order, partition=None) -> Column:
     return col - F.lag(col, 1, 0).over(series_window(order, partition))
 
 
-def first_non_null(c, order, partition) -> Column:
-    """First non-null value of the whole ordered partition (a baseline)."""
-    col = F.col(c) if isinstance(c, str) else c
-    w = series_window(order, partition).rowsBetween(UNB, Window.unboundedFollowing)
-    return F.first(col, ignorenulls=True).over(w)
-
-
 def percentile_rank(c, partition=None) -> Column:
     """Average rank of ties over the non-null count (pandas ``rank(pct=True)``); null stays null."""
     col = F.col(c) if isinstance(c, str) else c

@@ -6,7 +6,7 @@ not a delta; the newest log of a borrower is its current state. Operation codes:
 0 opens, 1 closes, 2 adjusts, 3 refinances. Amounts have 18 decimals.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.amounts import scale_amount, trimmed
@@ -50,9 +50,9 @@ def coll_ratio(coll_usd, principal):
     return F.when((p == 0) & (c == 0), F.lit(0.0)).when(p != 0, c / p)
 
 
-def stage_loans(updates: DataFrame, price: DataFrame) -> DataFrame:
+def stage_loans(updates: DataFrame, price: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per distinct loan log with codes 0-3, scaled amounts and collateral value."""
-    u = dedup_logs(updates)
+    u = dedup_logs(updates, deduplicated=deduplicated)
     op = trimmed("operation")
     u = u.select(
         "transaction_hash", "log_index", "block_number",
@@ -68,9 +68,9 @@ def stage_loans(updates: DataFrame, price: DataFrame) -> DataFrame:
         "count", F.lit(1).cast("long")).drop("btc_usd")
 
 
-def stage_liquidations(liquidations: DataFrame) -> DataFrame:
+def stage_liquidations(liquidations: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per liquidated loan with scaled debt, collateral, principal and interest."""
-    l = dedup_logs(liquidations)
+    l = dedup_logs(liquidations, deduplicated=deduplicated)
     return l.select(
         "transaction_hash", "log_index",
         epoch_to_date("timestamp_").alias("date"),

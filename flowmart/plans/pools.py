@@ -44,9 +44,9 @@ def _wd():
 
 # ---------------------------------------------------------------- staging
 
-def stage_liquidity(events: DataFrame, pools: DataFrame) -> DataFrame:
+def stage_liquidity(events: DataFrame, pools: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per distinct mint or burn of a known pool, both legs scaled and priced."""
-    ev = dedup_logs(events.where(F.col("kind").isin(*LIQUIDITY_KINDS)))
+    ev = dedup_logs(events.where(F.col("kind").isin(*LIQUIDITY_KINDS)), deduplicated=deduplicated)
     kind = F.col("kind")
     ev = ev.select(
         "transaction_hash", "log_index", "pool", "amount0", "amount1",

@@ -6,7 +6,7 @@ A transfer from the zero address is a mint (a vault deposit); one to the zero
 address is a burn (a vault withdrawal, which wins when both hold).
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.amounts import scale_amount
@@ -20,32 +20,39 @@ from flowmart.sources.tables import Tables
 
 ZERO_DEC = "CAST(0 AS DECIMAL(38,18))"
 RECENT_TRANSFERS = 100
+PEGGED = "pegged AND token_type = 'stablecoin'"
+VAULT_SHARES = "token_type = 'vault_share'"
 
 
 def _zero():
     return F.lit(0).cast("decimal(38,18)")
 
 
-def stage(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Distinct transfers with lower-cased parties, token attributes and scaled value."""
-    t = dedup_logs(transfers).select(
+def stage(transfers: DataFrame, tokens: DataFrame, only: str = "true", deduplicated: bool = False) -> DataFrame:
+    """Distinct transfers with lower-cased parties, token attributes and scaled value.
+
+    ``only`` is a condition on the token attributes. It applies before copies are removed,
+    so transfers of other tokens are never shuffled. Pass ``deduplicated`` for a keyed raw
+    table, which holds each transfer once."""
+    t = transfers.select(
         "transaction_hash", "log_index", "block_number", "value",
         epoch_to_timestamp("timestamp_").alias("ts"), epoch_to_date("timestamp_").alias("date"),
         normalize_address("token").alias("address"),
         normalize_address("from_address").alias("from_address"),
         normalize_address("to_address").alias("to_address"))
     dim = tokens.select("address", "symbol", "token_type", "decimals", "pegged")
-    j = lookup_join(t, dim, "address")
+    j = lookup_join(t, dim, "address").where(only)
+    j = dedup_logs(j, deduplicated=deduplicated)
     amount = scale_amount("value", F.coalesce(F.col("decimals"), F.lit(DEFAULT_DECIMALS)))
     return j.withColumn("amount", amount).withColumn("symbol", F.coalesce("symbol", "address")).drop("value")
 
 
 def pegged_transfers(staged: DataFrame) -> DataFrame:
-    return staged.where(F.coalesce(F.col("pegged") & (F.col("token_type") == "stablecoin"), F.lit(False)))
+    return staged.where(PEGGED)
 
 
 def vault_transfers(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("token_type") == "vault_share").withColumn(
+    return staged.where(VAULT_SHARES).withColumn(
         "kind", classify_transfer("from_address", "to_address"))
 
 
@@ -170,25 +177,25 @@ def supply_snapshot(staged: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points (spark, source_dir)
 
-def staged_from(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_from(spark: SparkSession, source_dir: str, only: str = "true") -> DataFrame:
     t = Tables(spark, source_dir)
-    return stage(t.token_transfers, token_dimension(t.token_registry, t.price_quotes))
+    return stage(t.token_transfers, token_dimension(t.token_registry, t.price_quotes), only)
 
 
 def supply_daily_from(spark, source_dir):
-    return supply_daily(staged_from(spark, source_dir))
+    return supply_daily(staged_from(spark, source_dir, PEGGED))
 
 
 def vault_summary_from(spark, source_dir):
-    return vault_summary(staged_from(spark, source_dir))
+    return vault_summary(staged_from(spark, source_dir, VAULT_SHARES))
 
 
 def vault_daily_from(spark, source_dir):
-    return vault_daily(staged_from(spark, source_dir))
+    return vault_daily(staged_from(spark, source_dir, VAULT_SHARES))
 
 
 def recent_volume_from(spark, source_dir):
-    return recent_volume(staged_from(spark, source_dir))
+    return recent_volume(staged_from(spark, source_dir, PEGGED))
 
 
 def partner_transfers_from(spark, source_dir):

@@ -9,9 +9,8 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowmart.functions.time import epoch_to_timestamp
 from flowmart.functions.amounts import is_bad_amount
@@ -89,12 +88,16 @@ def validate_table(df: DataFrame, required=("transaction_hash", "log_index", "ti
                     F.col("bad_amounts").cast("long"), F.col("bad_times").cast("long"))
 
 
-def profile_table(df: DataFrame, keys) -> DataFrame:
-    """Row count against distinct key count (a one-row report)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*keys).alias("distinct_keys"))
+# ---------------------------------------------------------------- incremental raw load
 
+def touched_partitions(table: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``table`` without the partitions that ``batch`` does not touch; those are not read.
+    The batch's partition values come to the driver: they are as few as its folders."""
+    for column in partition_by:
+        values = [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]
+        table = table.where(F.col(column).isin(values))
+    return table
 
-# ---------------------------------------------------------------- incremental raw load
 
 def append_new_keys(df: DataFrame, target: str, keys, partition_by: list[str] | None = None,
                     fmt: str = "parquet") -> DataFrame:
@@ -111,7 +114,9 @@ def append_new_keys(df: DataFrame, target: str, keys, partition_by: list[str] |
     else:
         existing = spark.read.format(fmt).load(target)
         require_columns(existing, keys, "target")
-        join_keys = part + keys if all(c in existing.columns for c in part) else keys
+        join_keys = keys
+        if part and all(c in existing.columns for c in part):
+            join_keys, existing = part + keys, touched_partitions(existing, df, part)
         new = df.join(existing.select(*join_keys).distinct(), join_keys, "left_anti")
     out = new.select(*writer_cols)
     w = out.write.mode("append").format(fmt)
@@ -121,12 +126,6 @@ def append_new_keys(df: DataFrame, target: str, keys, partition_by: list[str] |
     return out
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df`` (a merge on the partition keys)."""
-    (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(target))
-
-
 # ---------------------------------------------------------------- merge and ids
 
 def check_unique(df: DataFrame, keys) -> None:
@@ -266,7 +265,3 @@ def conform_and_create(df: DataFrame, path: str, times=(), fmt: str = "parquet")
     if not table_exists(spark, path):
         conform_table(df, times).write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
-
-
-def read_schema_of(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).schema(schema).load(path)

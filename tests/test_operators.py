@@ -200,3 +200,18 @@ def test_exact_percentiles_count_equal_values_first(spark, monkeypatch):
     # 1000 zeros, then 1, 3, ... 1999: the median lies between the last zero and 1
     assert (row["q1"], row["m"], row["q3"]) == (0.0, 0.5, 999.5)
     assert sliced == [1001]
+
+
+def test_align_series_fills_gaps(spark):
+    from flowmart.operators.joins import align_series
+
+    a = spark.createDataFrame([(1, 5), (2, 6)], "day int, ins int")
+    b = spark.createDataFrame([(2, 7), (3, 8)], "day int, outs int")
+    assert sorted(map(tuple, align_series(a, b, "day").collect())) == [(1, 5, 0), (2, 6, 7), (3, 0, 8)]
+
+
+def test_extract_nested_follows_fields_and_positions(spark):
+    from flowmart.functions.structs import extract_nested
+
+    df = spark.createDataFrame([(([("x",), ("y",)],),), (([],),), (None,)], "doc struct<items: array<struct<name: string>>>")
+    assert [r[0] for r in df.select(extract_nested("doc", ["items", 1, "name"], "none")).collect()] == ["y", "none", "none"]
