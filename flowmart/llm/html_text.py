@@ -3,8 +3,8 @@
 Pages of one host come from few templates. Their DOM trees, with runs of alike siblings
 folded into one node, are aligned by simple tree matching and merged into one wrapper per
 host. Text that stays the same on all aligned pages belongs to the template; the region
-where most text varies is the content slot. Every page is then aligned with its host's
-wrapper, and the text of the node that falls on the slot is extracted.
+that holds all other text is the content slot. Every page is then aligned with its host's
+wrapper, and the text of its slot is extracted.
 """
 
 import json
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from html import unescape
+from math import inf
 from zlib import crc32
 
 import pandas as pd
@@ -41,8 +42,11 @@ share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr", "tbody", "tfoot"}}
 VOID = {"hr"}
-#: A container passes the slot on to a child that holds this share of its varying text.
-MOST = 0.6
+#: Elements that are menus or notices if they stay the same, even amid main text.
+GROUPS = set("div section article main center table ul ol dl details fieldset figure".split())
+OUTERMOST = {"page", "html", "body"}
+#: Text amid main text is template if at least this number of pages share it.
+SURE = 3
 #: Elements on a smaller share of a wrapper's pages are no part of the template.
 RARE = 1 / 500
 #: Elements nested deeper than this are read as text of their parent.
@@ -178,44 +182,66 @@ def template(page: list) -> list:
     return [*page[:5], [template(c) for c in page[5]]]
 
 
-def varying(node: list, constant: bool) -> int:
-    """Length of the text below a node, of the varying text only unless ``constant``."""
-    if Node(node[0]).aside:
-        return 0
-    return (node[4] if node[3] or constant else 0) + sum(varying(c, constant) for c in node[5])
+def judged(node: list) -> list:
+    """A tree for ``main_text``: ``[name, 1 if its own text is not known to recur, 1 if it is
+    aside, number of pages that share all text below it, length, children, nodes]``."""
+    children = [judged(c) for c in node[5]]
+    own, aside = int(node[3] or node[1] == 1), int(Node(node[0]).aside)
+    same = inf if aside else min([0 if own else node[1], *(c[3] for c in children)])
+    return [node[0], own, aside, same, node[4], children, *node[6:]]
 
 
-def slot(wrapper: list) -> list[int]:
-    """Places of the children that lead from the root to the content slot."""
-    constant = wrapper[1] == 1 or not varying(wrapper, False)
-    path, node = [], wrapper
-    while total := varying(node, constant):
-        place, size = max(enumerate(varying(c, constant) for c in node[5]), key=lambda x: x[1], default=(0, 0))
-        if size < MOST * total or node[5][place][0].partition(".")[0] not in CONTAINERS:
-            break
-        path.append(place)
-        node = node[5][place]
-    return path
+def paired(here: list, wrapper: list) -> list[tuple[list, list]]:
+    """The page's children with those of the wrapper. One that the wrapper lacks stands for
+    itself, so nothing below it counts as template."""
+    known = {j: wrapper[5][i] for i, j in matches(wrapper[5], here[5])[1]}
+    return [(c, known.get(j, c)) for j, c in enumerate(here[5])]
+
+
+def unlinked(node: list) -> int:
+    return node[4] + sum(map(unlinked, node[5]))
+
+
+def beside(here: list, wrapper: list) -> bool:
+    """Whether an element holds no main text: it is aside, template, empty or only links."""
+    return wrapper[3] > 1 or not unlinked(here) and (here[0].partition(".")[0] in GROUPS or not any(
+        next(text_blocks(n, set()), None) for n in here[6]))
 
 
-def text_blocks(node: Node) -> Iterator[str]:
+def left_out(here: list, wrapper: list) -> Iterator[Node]:
+    """Elements in the content slot that are aside or template. Headings and paragraphs that
+    recur, such as "Summary", are left out only outside all other elements."""
+    outermost = here[0].partition(".")[0] in OUTERMOST
+    for child, known in paired(here, wrapper):
+        if known[2] or known[3] >= SURE and (outermost or child[0].partition(".")[0] in GROUPS):
+            yield from child[6]
+        else:
+            yield from left_out(child, known)
+
+
+def text_blocks(node: Node, without: set[Node]) -> Iterator[str]:
     for part in node.parts:
         if isinstance(part, str):
             yield part
-        elif not part.aside:
-            yield from text_blocks(part)
+        elif part not in without:
+            yield from text_blocks(part, without)
 
 
 def main_text(html: str, wrapper: list | None) -> str:
-    """The blocks of text in the page's content slot, two line ends between them."""
-    here = skeleton(parse(html))
-    wrapper = wrapper or here
-    for place in slot(wrapper):
-        pairs = dict(matches(wrapper[5], here[5])[1])
-        if place not in pairs:
-            break  # the page leaves its host's template here, so all that is below counts
-        wrapper, here = wrapper[5][place], here[5][pairs[place]]
-    return "\n\n".join(block for node in here[6] for block in text_blocks(node))
+    """The blocks of text in the page's content slot, two line ends between them. ``wrapper``
+    is a judged one.
+
+    The slot is the innermost container with all text that is neither aside nor template."""
+    here = judged(skeleton(parse(html)))
+    if wrapper is None or wrapper[3]:
+        wrapper = here  # no other page, or only equal ones, to tell the template from
+    while here[0].partition(".")[0] != "article" and not (here[4] and wrapper[1]):
+        inside = [pair for pair in paired(here, wrapper) if not beside(*pair)]
+        if len(inside) != 1 or inside[0][0][0].partition(".")[0] not in CONTAINERS:
+            break
+        here, wrapper = inside[0]
+    without = set(left_out(here, wrapper))
+    return "\n\n".join(block for node in here[6] for block in text_blocks(node, without))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -251,7 +277,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         joined = rows.withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS))).join(copies, ["host", "salt"], "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = lru_cache(maxsize=1_000)(json.loads)
+        known = lru_cache(maxsize=1_000)(lambda wrapper: judged(json.loads(wrapper)))
         for batch in batches:
             texts = [main_text(html, known(w) if isinstance(w, str) else None)
                      for html, w in zip(batch["html"], batch["wrapper"], strict=True)]
