@@ -33,11 +33,17 @@ head button select""".split())
 #: Elements that may hold the content slot; the others hold text of their own.
 CONTAINERS = set("html body div section article main center table tbody tr td".split())
 #: Elements that never hold main text.
-ASIDE = set("head nav footer aside form header button select dialog".split())
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
-ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
-disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related respond
-share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+ASIDE = set("head nav footer aside header button select dialog".split())
+#: Words in a class, id or role that mark reader comments, and those that mark menus, notices
+#: and adverts. An element that holds most of the text has them for another reason, such as
+#: "has-sidebar".
+COMMENTS = set("comment comments disqus respond".split())
+ASIDE_WORDS = COMMENTS | set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs cookie cookies footer
+masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar
+social sponsor sponsored subscribe toolbar widget""".split())
+#: Comments are often longer than the text, so only an element with this share of all text
+#: is more than comments.
+NEARLY_ALL = 0.9
 #: An element that a new one of the same kind closes, with where its search ends.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr", "tbody", "tfoot"}}
@@ -68,11 +74,6 @@ class Node:
     def tag(self) -> str:
         return self.name.partition(".")[0]
 
-    @property
-    def aside(self) -> bool:
-        tag, _, words = self.name.partition(".")
-        return tag in ASIDE or not ASIDE_WORDS.isdisjoint(words.split("."))
-
     def children(self) -> list["Node"]:
         return [p for p in self.parts if isinstance(p, Node)]
 
@@ -182,13 +183,38 @@ def template(page: list) -> list:
     return [*page[:5], [template(c) for c in page[5]]]
 
 
-def judged(node: list) -> list:
+def varying(node: list, comments: bool) -> int:
+    """Length of the text below a node that is not known to recur, with or without comments."""
+    tag, *words = node[0].split(".")
+    if tag in ASIDE or not comments and not COMMENTS.isdisjoint(words):
+        return 0
+    return (node[4] if node[3] or node[1] == 1 else 0) + sum(varying(c, comments) for c in node[5])
+
+
+def is_aside(node: list, text: int, with_comments: int) -> bool:
+    """Whether a node holds no main text, given the length of the text around it."""
+    tag, *words = node[0].split(".")
+    if tag in ASIDE or tag in OUTERMOST or tag == "main":
+        return tag in ASIDE
+    if tag != "form" and ASIDE_WORDS.isdisjoint(words):
+        return False
+    if not node[5] and tag not in ("form", "article"):
+        return True  # a lone block, such as the advert on a page without text
+    if not COMMENTS.isdisjoint(words):
+        return varying(node, True) <= NEARLY_ALL * with_comments
+    return varying(node, False) <= text / 2
+
+
+def judged(node: list, text: int | None = None, with_comments: int = 0) -> list:
     """A tree for ``main_text``: ``[name, 1 if its own text is not known to recur, 1 if it is
     aside, number of pages that share all text below it, length, children, nodes]``."""
-    children = [judged(c) for c in node[5]]
-    own, aside = int(node[3] or node[1] == 1), int(Node(node[0]).aside)
+    aside = text is not None and is_aside(node, text, with_comments)
+    own = int(node[3] or node[1] == 1)
+    if text is None or not aside and not COMMENTS.isdisjoint(node[0].split(".")[1:]):
+        text, with_comments = (own * node[4] + sum(varying(c, comments) for c in node[5]) for comments in (False, True))
+    children = [judged(c, text, with_comments) for c in node[5]]
     same = inf if aside else min([0 if own else node[1], *(c[3] for c in children)])
-    return [node[0], own, aside, same, node[4], children, *node[6:]]
+    return [node[0], own, int(aside), same, node[4], children, *node[6:]]
 
 
 def paired(here: list, wrapper: list) -> list[tuple[list, list]]:

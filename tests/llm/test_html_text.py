@@ -18,3 +18,11 @@ def test_parts_of_the_text_stay_together(spark):
         assert blocks == [f"Title {'abc'[i]}", f"Lead {'abc'[i]}", " ".join([f"Body {'abc'[i]}"] * 9)]
     for i, blocks in enumerate(texts(spark, [table.format(n) for n in "abc"])):
         assert blocks == [f"Title {'abc'[i]}", f"First {'abc'[i]}", " ".join([f"Cell {'abc'[i]}"] * 30), f"Last {'abc'[i]}"]
+
+
+def test_names_of_asides_on_the_whole_text(spark):
+    text = "<h1>Title {0}</h1><p>Text of {0}.</p><div class=sidebar><p>More</p></div>"
+    comments = "<section class=comments>" + "<p>I like {0}!</p>" * 5 + "</section>"
+    for page in (f"<body class='no-sidebar'>{text}</body>", f"<body><article class='post has-sidebar'>{text}</article>{comments}</body>",
+                 f"<body><form action=/><div>{text}</div>{comments}</form></body>", f"<body><div class='post comments-open'>{text}</div></body>"):
+        assert texts(spark, [page.format(n) for n in "abc"]) == [[f"Title {n}", f"Text of {n}."] for n in "abc"]
