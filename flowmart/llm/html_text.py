@@ -9,6 +9,7 @@ wrapper, and the text of its slot is extracted.
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from html import unescape
@@ -53,8 +54,8 @@ GROUPS = set("div section article main center table ul ol dl details fieldset fi
 OUTERMOST = {"page", "html", "body"}
 #: Text amid main text is template if at least this number of pages share it.
 SURE = 3
-#: Elements on a smaller share of a wrapper's pages are no part of the template.
-RARE = 1 / 500
+#: Pages that are merged before elements seen on only one of them are dropped.
+TOGETHER = 500
 #: Elements nested deeper than this are read as text of their parent.
 DEEPEST = 150
 #: Wrappers are broadcast up to this number of hosts, about 1 KB each. Beyond it, pages are
@@ -152,10 +153,33 @@ def folded(a: list, b: list) -> list:
 
 
 def merged(a: list, b: list) -> list:
-    """The wrapper of two pages or wrappers, without what few of their pages have."""
-    pages = a[1] + b[1]
-    children = [c[:6] for c in aligned(a[5], b[5], merged) if c[1] >= RARE * pages]
-    return [a[0], pages, a[2], int(a[3] or b[3] or a[2] != b[2]), a[4] + b[4], children]
+    """The wrapper of two pages or wrappers, with all elements of both."""
+    children = [c[:6] for c in aligned(a[5], b[5], merged)]
+    return [a[0], a[1] + b[1], a[2], int(a[3] or b[3] or a[2] != b[2]), a[4] + b[4], children]
+
+
+def recurring(node: list) -> list:
+    """A wrapper without elements that only one page has."""
+    return [*node[:5], [recurring(c) for c in node[5] if c[1] > 1]]
+
+
+class Wrapper:
+    """The wrapper of pages or wrappers that come one by one.
+
+    Each ``TOGETHER`` pages are merged apart from those before. So a layout counts however
+    late it appears, while elements with a name of their own on every page do not pile up."""
+
+    def __init__(self):
+        self.settled = self.recent = None
+
+    def add(self, tree: list) -> None:
+        self.recent = merged(self.recent, tree) if self.recent else tree
+        if self.recent[1] >= TOGETHER:
+            self.settled, self.recent = self.whole(recurring(self.recent)), None
+
+    def whole(self, recent: list | None = None) -> list:
+        parts = [p for p in (self.settled, recent or self.recent) if p]
+        return reduce(merged, parts)
 
 
 def matches(a: list[list], b: list[list]) -> tuple[int, list[tuple[int, int]]]:
@@ -220,6 +244,8 @@ def judged(node: list, text: int | None = None, with_comments: int = 0) -> list:
 def paired(here: list, wrapper: list) -> list[tuple[list, list]]:
     """The page's children with those of the wrapper. One that the wrapper lacks stands for
     itself, so nothing below it counts as template."""
+    if wrapper is here:
+        return [(c, c) for c in here[5]]
     known = {j: wrapper[5][i] for i, j in matches(wrapper[5], here[5])[1]}
     return [(c, known.get(j, c)) for j, c in enumerate(here[5])]
 
@@ -275,15 +301,17 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     merges its own pages, so a large host needs no more than one row from each."""
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, list] = {}
+        found: defaultdict[str, Wrapper] = defaultdict(Wrapper)
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                page = skeleton(parse(html))
-                found[host] = merged(found[host], page) if host in found else page
-        yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(template(w)) for w in found.values()]}, dtype=object)
+                found[host].add(skeleton(parse(html)))
+        yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(template(w.whole())) for w in found.values()]}, dtype=object)
 
     def common(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(reduce(merged, map(json.loads, sorted(rows["wrapper"]))))})
+        wrapper = Wrapper()
+        for part in sorted(rows["wrapper"]):
+            wrapper.add(json.loads(part))
+        return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(wrapper.whole())})
 
     kind = "host string, wrapper string"
     return pages.select("host", "html").mapInPandas(own, kind).groupBy("host").applyInPandas(common, kind)

@@ -26,3 +26,11 @@ def test_names_of_asides_on_the_whole_text(spark):
     for page in (f"<body class='no-sidebar'>{text}</body>", f"<body><article class='post has-sidebar'>{text}</article>{comments}</body>",
                  f"<body><form action=/><div>{text}</div>{comments}</form></body>", f"<body><div class='post comments-open'>{text}</div></body>"):
         assert texts(spark, [page.format(n) for n in "abc"]) == [[f"Title {n}", f"Text of {n}."] for n in "abc"]
+
+
+def test_layout_that_appears_late_on_a_large_host(spark):
+    old = "<body><div class=main><h1>Old {0}</h1><p>Text {0}</p></div></body>"
+    new = f"<body>{NOTICE}<div class=main>Posted {{0}}</div><article><h1>New {{0}}</h1><p>Text {{0}}</p></article></body>"
+    found = texts(spark, [old.format(n) for n in range(1200)] + [new.format(n) for n in range(600)])
+    assert found == ([[f"Old {n}", f"Text {n}"] for n in range(1200)]
+                     + [[f"Posted {n}", f"New {n}", f"Text {n}"] for n in range(600)])
