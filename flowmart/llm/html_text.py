@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from flowmart.llm.common import read_table, saved, whole_text
 
-#: A comment, an element whose content is no markup, a tag, or a declaration.
+#: A comment, an svg that ends at its own tag, an element whose content is no markup, a tag,
+#: or a declaration.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|textarea|svg|title|iframe)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Elements that start a new block of text. All others, such as links, run inside a block.

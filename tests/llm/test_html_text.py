@@ -34,3 +34,9 @@ def test_layout_that_appears_late_on_a_large_host(spark):
     found = texts(spark, [old.format(n) for n in range(1200)] + [new.format(n) for n in range(600)])
     assert found == ([[f"Old {n}", f"Text {n}"] for n in range(1200)]
                      + [[f"Posted {n}", f"New {n}", f"Text {n}"] for n in range(600)])
+
+
+def test_text_after_elements_named_like_ones_without_markup(spark):
+    page = ("<body><p>One <svg-icon name=a></svg-icon>two</p><template-x>three</template-x><p>four <svg class='a>b'/>five"
+            "<svg viewBox='0 0 1 1'><path d='M0'/><text>no</text></svg></p><style >p{}</style><p>six</p></body><script")
+    assert texts(spark, [page]) == [["One two", "three", "four five", "six"]]
