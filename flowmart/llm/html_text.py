@@ -9,7 +9,7 @@ wrapper, and the text of its slot is extracted.
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from html import unescape
@@ -85,6 +85,7 @@ def parse(html: str) -> Node:
     """The tree of block elements. Unclosed elements end with their parent."""
     root = Node("page")
     stack, text, at, link = [root], [], 0, 0
+    deeper = Counter()  # open elements in the last one of the stack that are too deep for it
 
     def end_block():
         if text and (block := " ".join(unescape("".join(text)).split())):
@@ -109,18 +110,26 @@ def parse(html: str) -> Node:
             continue
         end_block()
         if closing:
+            if deeper.get(tag):
+                deeper[tag] -= 1
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
+                    deeper.clear()
                     break
             continue
-        while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()):
+        while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()) and not deeper.total():
             stack.pop()
         words = [w.lower() for m in CLASS.finditer(found[4]) for w in re.split(r"[\s_-]+", m[1] or m[2] or m[3] or "") if w.isalpha()]
         node = Node(".".join([tag, *words]))
         stack[-1].parts.append(node)
-        if tag not in VOID and len(stack) < DEEPEST:
+        if tag in VOID:
+            continue
+        if len(stack) < DEEPEST:
             stack.append(node)
+        else:
+            deeper[tag] += 1
     text.append(html[at:])
     end_block()
     return root

@@ -40,3 +40,9 @@ def test_text_after_elements_named_like_ones_without_markup(spark):
     page = ("<body><p>One <svg-icon name=a></svg-icon>two</p><template-x>three</template-x><p>four <svg class='a>b'/>five"
             "<svg viewBox='0 0 1 1'><path d='M0'/><text>no</text></svg></p><style >p{}</style><p>six</p></body><script")
     assert texts(spark, [page]) == [["One two", "three", "four five", "six"]]
+
+
+def test_text_after_a_deep_chain_of_elements(spark):
+    page = ("<body><div class=top><p>Menu</p></div><div class=ad><p>Buy</p>" + "<div>" * 400 + "deep" + "</div>" * 400
+            + "<p>Still an advert for {0}</p></div><div class=text><p>Text {0}</p><p>More of the text {0}</p></div></body>")
+    assert texts(spark, [page.format(n) for n in "abc"]) == [[f"Text {n}", f"More of the text {n}"] for n in "abc"]
