@@ -4,8 +4,10 @@ Each run samples one token of every set by hashing, so that two sets of similari
 share it with probability J. Sets that share a token fall into one bucket; buckets that
 are too large are split again on a further sampled token. Small buckets are compared by
 brute force with exact similarities. ``RUNS`` independent runs find a pair at the
-threshold with a probability of 99.99 % in buckets split by one token, and of 99.8 % in
-those split by two. A pair is counted in the first run in which it meets.
+threshold with a probability of 99.99 % if its buckets are split by one token only. Sets
+that have been in a bucket split by two, where a pair meets less often, take part in
+``MORE_RUNS`` further runs, which give the same probability. A pair is counted in the
+first run in which it meets.
 
 Texts with equal sets form one class and are compared once. Links are counted where they
 are found and never written as pairs; what is passed on for grouping is one edge for each
@@ -24,14 +26,14 @@ from pyspark.sql import functions as F
 from flowmart.llm.common import document_key, keep_keys, read_table, saved, whole_text
 
 WORDS, SIMILARITY = 5, 0.8
-RUNS, DEPTH = 6, 2
+RUNS, MORE_RUNS, DEPTH = 6, 4, 2
 #: Sets that are compared with each other at a time; larger buckets are split.
 BLOCK = 1_024
 #: Columns of the token matrix that are multiplied at a time.
 COLUMNS = 4_096
 CACHED_WORDS = 200_000
 #: Odd multipliers of the hash functions that sample tokens, one for each run and depth.
-SAMPLERS = np.random.default_rng(5).integers(1, 2**63, RUNS * DEPTH, np.uint64) | np.uint64(1)
+SAMPLERS = np.random.default_rng(5).integers(1, 2**63, (RUNS + MORE_RUNS) * DEPTH, np.uint64) | np.uint64(1)
 PLACES = np.random.default_rng(7).integers(1, 2**63, WORDS, np.uint64) | np.uint64(1)
 
 
@@ -81,17 +83,26 @@ def token_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, f"row long, id {kind}, tokens binary, same binary, chosen array<long>")
 
 
-def final_buckets(sets: DataFrame) -> DataFrame:
-    """``row``, ``run`` and ``bucket`` of each set: split until small or ``DEPTH`` deep."""
-    live = sets.select("row", "chosen", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
+def split_buckets(sets: DataFrame, first: int, last: int) -> DataFrame:
+    """``row``, ``run`` and ``bucket`` of each set in the runs from ``first`` to ``last``:
+    split until small or ``DEPTH`` deep. ``split`` tells those split by a further token."""
+    live = sets.select("row", "chosen", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run"))
     token = lambda depth: F.get("chosen", F.col("run") * DEPTH + depth)
-    live = live.withColumn("bucket", F.xxhash64("run", token(0)))
+    live = live.withColumns({"bucket": F.xxhash64("run", token(0)), "split": F.lit(False)})
     for depth in range(1, DEPTH):
         live = saved(live)
         large = live.groupBy("bucket").count().where(F.col("count") > BLOCK)
-        live = live.join(large, "bucket", "left").withColumn(
-            "bucket", F.when(F.col("count").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", token(depth)))).drop("count")
-    return live.select("row", "run", "bucket")
+        live = live.join(large, "bucket", "left").withColumns({
+            "bucket": F.when(F.col("count").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", token(depth))),
+            "split": F.col("split") | F.col("count").isNotNull()}).drop("count")
+    return live.select("row", "run", "bucket", "split")
+
+
+def final_buckets(sets: DataFrame) -> DataFrame:
+    """``row``, ``run`` and ``bucket`` of each set in all its runs."""
+    usual = saved(split_buckets(sets, 0, RUNS - 1))
+    more = split_buckets(sets.join(usual.where("split").select("row").distinct(), "row"), RUNS, RUNS + MORE_RUNS - 1)
+    return usual.unionByName(more).drop("split")
 
 
 def shared_tokens(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -137,7 +148,7 @@ def compared(bucket: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     lengths = np.array([len(x) for x in sets])
     linked = common >= SIMILARITY * (lengths[left][:, None] + lengths[right] - common) - 1e-3
     linked &= (rows[left][:, None] != rows[right])
-    buckets = np.stack(bucket["buckets"])
+    buckets = np.stack([b[:run] for b in bucket["buckets"]])
     fresh = linked.copy()
     for earlier in range(run):
         fresh &= buckets[left, earlier][:, None] != buckets[right, earlier]

@@ -81,6 +81,18 @@ def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     assert sum(r.kept for r in found) == 1
 
 
+def test_sets_of_split_buckets_take_part_in_more_runs(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK", 8)
+    runs = range(10)
+    # made-up samples: sets 0 to 9 share each first token, and 0 and 1 the second one of the last run only
+    sets = [(i, [t for run in runs for t in (run, 0 if run == 9 and i < 2 else 100 + i)]) for i in range(10)]
+    sets += [(i, [1000 * i + place for place in range(20)]) for i in (10, 11)]
+    found = similarity_join.final_buckets(spark.createDataFrame(sets, "row long, chosen array<long>")).collect()
+    buckets = {i: {r.bucket for r in found if r.row == i} for i in range(12)}
+    assert buckets[0] & buckets[1]
+    assert [len(buckets[i]) for i in (0, 1, 10, 11)] == [10, 10, 6, 6]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.text_groups(none).count() == 0
