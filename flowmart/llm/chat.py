@@ -27,7 +27,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``. Turns follow ``turn``; a
     repeated row counts once; null roles and texts are read as empty. Of equal
     conversations the one with the smallest id stays, and ``n_snapshots`` counts them all.
-    An empty table gives an empty result."""
+    Turns without ``conv_id`` form one conversation, whose ``conv_id`` is null. An empty table gives an empty result."""
     whole = lambda c: F.coalesce(F.col(c), F.lit(""))
     turn = F.struct("turn", whole("role").alias("role"), whole("text").alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
@@ -41,8 +41,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
                 .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_snapshots")))
     begun = (logged.select(F.explode(F.slice("prefixes", 1, F.greatest(F.size("prefixes") - 1, F.lit(0)))).alias("whole"))
              .distinct())
-    maximal = distinct.join(begun, "whole", "left_anti").select("conv_id", "n_snapshots")
-    return logged.join(maximal, "conv_id").select(
+    maximal = distinct.join(begun, "whole", "left_anti").select(F.col("conv_id").alias("first_id"), "n_snapshots")
+    return logged.join(maximal, F.col("conv_id").eqNullSafe(F.col("first_id"))).select(
         "conv_id", F.size("turns").alias("n_turns"), "n_snapshots", rendered().alias("text"))
 
 

@@ -76,6 +76,12 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert rows[6].text.count("<|im_end|>") == 1
 
 
+def test_turns_without_conversation_id_are_rendered(spark):
+    turns = [(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (1, 0, "user", "hi")]  # made up
+    found = chat.maximal_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.conv_id, r.n_turns) for r in found] == [(None, 2)]
+
+
 #: A made-up page with a menu, an advert, a form, reader comments and an unclosed paragraph.
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style></head><body><div class="site-menu"><a href="/">Home</a></div>
 <!-- x --><div id="content"><h1>{0} &amp; co</h1><p>First  <b>part</b> of {0}.<p>Second<br>line {0}.</p><div class="ad">Buy</div>
