@@ -27,7 +27,7 @@ from flowmart.llm.common import read_table, whole_text
 
 WINDOW, GRAM = 13, 5
 #: Bytes of text in a group of documents, about.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
 #: Windows of anchors in more documents than this are dealt by their own words.
 FREQUENT = 5_000
 #: Most windows in a segment.
