@@ -36,6 +36,15 @@ def scale_amount(raw, decimals) -> Column:
     return F.concat(digits, F.lit("E-"), dec.cast("string")).try_cast(AMOUNT_TYPE)
 
 
+def signed_amount(raw, decimals) -> Column:
+    """Exact ``raw / 10^decimals`` as decimal(38,18) of trimmed integer text that may carry a
+    minus sign; anything else, and values out of range, are 0 and so add nothing to a sum."""
+    t = trimmed(raw)
+    dec = F.lit(decimals) if isinstance(decimals, int) else _col(decimals)
+    value = F.when(t.rlike(r"^-?[0-9]+$"), F.concat(t, F.lit("E-"), dec.cast("string"))).try_cast(AMOUNT_TYPE)
+    return F.coalesce(value, F.lit(0).cast(AMOUNT_TYPE))
+
+
 def is_bad_amount(raw) -> Column:
     """True when the trimmed text is not a non-negative integer of at most 38 digits."""
     t = trimmed(raw)

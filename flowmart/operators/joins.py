@@ -40,12 +40,13 @@ def exclude_keys(df: DataFrame, other: DataFrame, keys) -> DataFrame:
     return df.join(other.select(*keys).distinct(), keys, "left_anti")
 
 
-def align_series(left: DataFrame, right: DataFrame, keys, fill: float = 0) -> DataFrame:
-    """Full outer join of two aggregates on shared keys, gaps filled with ``fill``."""
+def align_series(left: DataFrame, right: DataFrame, keys, fill: float = 0, carried=()) -> DataFrame:
+    """Full outer join of two aggregates on shared keys, gaps filled with ``fill``. Columns
+    in ``carried`` stay null there, for ``windows.last_known`` to fill."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     joined = left.join(right, keys, "full")
-    values = [c for c in joined.columns if c not in keys]
-    return joined.fillna(fill, subset=values)
+    values = [c for c in joined.columns if c not in keys and c not in carried]
+    return joined.fillna(fill, subset=values) if values else joined
 
 
 def natural_outer_merge(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ def lagged(c, k: int, order, partition=None, default=None) -> Column:
     return F.lag(col, k, default).over(series_window(order, partition))
 
 
+def last_known(c, order, partition=None, default=0) -> Column:
+    """The newest non-null value up to each row, ``default`` before the first."""
+    return F.coalesce(F.last(c, ignorenulls=True).over(running(order, partition)), F.lit(default))
+
+
 def deaccumulate(c, order, partition=None) -> Column:
     """Cumulative counter to increments; the first row keeps its value."""
     col = F.col(c) if isinstance(c, str) else c
