@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flowmart import schemas
+from flowmart.functions.time import epoch_micros
 from flowmart.operators.filters import latest_per_key
 from flowmart.plans import bridge, pools
 from flowmart.plans.dims import token_dimension
@@ -16,8 +17,7 @@ from flowmart.sources.tables import Tables
 
 RAW_BRIDGE_COLUMNS = ["transaction_hash", "log_index", "block_number", "timestamp_", "entity", "token", "amount",
                       "sender", "recipient", "chain", "landed_at"]
-MERGE_COLUMNS = ["borrower_key", "transaction_hash", "log_index", "timestamp_", "principal", "coll", "interest",
-                 "operation"]
+MERGE_COLUMNS = ["borrower_key", *schemas.TROVE_UPDATES.names]
 
 
 def raw_append_new_keys_from(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -29,14 +29,9 @@ def raw_append_new_keys_from(spark: SparkSession, source_dir: str, target: str |
 
 
 def latest_trove_states(updates: DataFrame) -> DataFrame:
-    """Newest raw trove update per lower-cased borrower (by time, block, log index)."""
-    keyed = updates.withColumn("borrower_key", F.lower(F.trim("borrower"))).select(
-        "borrower_key", "transaction_hash", "log_index", "block_number", "timestamp_", "principal", "coll",
-        "interest", "operation")
-    from flowmart.functions.time import epoch_micros
-
-    keyed = keyed.withColumn("_t", epoch_micros("timestamp_"))
-    return latest_per_key(keyed, ["borrower_key"], ["_t", "block_number", "log_index"]).select(*MERGE_COLUMNS)
+    """Newest raw trove update per lower-cased borrower, by time, block, log index and hash."""
+    keyed = updates.withColumns({"borrower_key": F.lower("borrower"), "_t": epoch_micros("timestamp_")})
+    return latest_per_key(keyed, ["borrower_key"], ["_t", "block_number", "log_index", "transaction_hash"]).select(*MERGE_COLUMNS)
 
 
 def staging_merge_by_key_from(spark: SparkSession, source_dir: str) -> DataFrame:

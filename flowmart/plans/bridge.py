@@ -10,10 +10,10 @@ Every "n-row" window counts rows of the daily series, not calendar days.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmart.functions.amounts import scale_amount
+from flowmart.functions.amounts import AMOUNT_TYPE, scale_amount, signed_amount
 from flowmart.functions.ratios import change, pct_change, ratio_or_inf, safe_ratio
 from flowmart.functions.text import normalize_address
-from flowmart.functions.time import epoch_to_date, epoch_to_timestamp
+from flowmart.functions.time import epoch_to_date, epoch_to_timestamp, week_ending_sunday
 from flowmart.operators import windows as win
 from flowmart.operators.aggregates import resample_calendar, top_k_concentration
 from flowmart.operators.filters import band_upper, bucket_fixed, dedup_logs, rule_score, stack_roles
@@ -265,16 +265,31 @@ def monthly(staged: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- summaries
-
-def _anchor(staged: DataFrame) -> DataFrame:
-    return staged.agg(F.max("date").alias("_d"))
+def token_flows_weekly(events: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per token and week (Monday to Sunday, labelled by its Sunday): native flows, log counts
+    and running TVL, from the token's first week with a log to the last week with any.
+
+    Unreadable amounts add 0, but their logs count. Sums are exact to 18 decimals."""
+    logs = dedup_logs(events.where(F.col("entity").isin(DEPOSIT_ENTITY, WITHDRAWAL_ENTITY))).select(
+        F.when(F.col("entity") == DEPOSIT_ENTITY, "deposit").otherwise("withdrawal").alias("type"),
+        normalize_address("token").alias("address"), "amount", week_ending_sunday(epoch_to_date("timestamp_")).alias("week_end"))
+    priced = lookup_join(logs, tokens.select("address", "symbol", "decimals"), "address")
+    value = signed_amount("amount", F.coalesce("decimals", F.lit(DEFAULT_DECIMALS)))
+    # each figure is one sum, since adding two sums would lose the last decimal
+    sums = {"deposits": F.when(DEP(), F.col("value")), "withdrawals": F.when(WD(), F.col("value")),
+            "net_flow": F.when(DEP(), F.col("value")).otherwise(-F.col("value")), "volume": F.col("value")}
+    weeks = (priced.select(F.coalesce("symbol", "address").alias("symbol"), "week_end", "type", value.alias("value"))
+             .groupBy("symbol", "week_end").agg(*[F.sum(c).cast(AMOUNT_TYPE).alias(n) for n, c in sums.items()],
+                                                F.count_if(DEP()).alias("deposit_count"), F.count_if(WD()).alias("withdrawal_count")))
+    last = weeks.agg(F.max("week_end").alias("last"))
+    every = weeks.groupBy("symbol").agg(F.min("week_end").alias("first")).crossJoin(F.broadcast(last)).select(
+        "symbol", F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
+    filled = every.join(weeks, ["symbol", "week_end"], "left").select(
+        "symbol", "week_end", *[F.coalesce(c, F.lit(0)).cast(weeks.schema[c].dataType).alias(c) for c in weeks.columns[2:]])
+    return filled.withColumn("tvl", win.running_total("net_flow", "week_end", "symbol").cast(AMOUNT_TYPE))
 
 
-def _growth(n: int) -> F.Column:
-    base = F.col(f"_tvl_lag{n}")
-    g = pct_change("_tvl_last", base)
-    return F.coalesce(g, F.lit(0.0))
+# ---------------------------------------------------------------- summaries
 
 
 def summary(staged: DataFrame) -> DataFrame:
@@ -438,8 +453,8 @@ def health(staged: DataFrame) -> DataFrame:
     d = with_tvl(daily_base(staged))
     prev = win.lagged("tvl_usd", 1, "date")
     d = d.withColumn("_pct", pct_change("tvl_usd", prev)).withColumn(
-        "_ma7", win.rolling_mean("tvl_usd", 7, "date")).withColumn(
-        "_ma30", win.rolling_mean("tvl_usd", 30, "date")).withColumn(
+        "_ma7", win.rolling_mean("volume_usd", 7, "date")).withColumn(
+        "_ma30", win.rolling_mean("volume_usd", 30, "date")).withColumn(
         "_from_end", F.row_number().over(Window.orderBy(F.col("date").desc())))
     last30 = d.where(F.col("_from_end") <= 30).withColumn(
         "_peak", win.running_max("tvl_usd", "date")).withColumn(
@@ -451,7 +466,7 @@ def health(staged: DataFrame) -> DataFrame:
     s30 = last30.agg(F.stddev_samp("_pct").alias("_vol"),
                      (F.abs(F.min("_dd")) * 100.0).alias("_mdd"))
     streak = win.trailing_streak(d, F.col("net_flow_usd") < 0, "date")
-    events = staged.agg(F.max("amount_usd").alias("largest_tx_usd"))
+    events = staged.agg(F.max("usd").alias("largest_tx_usd"))
     top = top_k_concentration(staged, "usd", 10, ["transaction_hash", "log_index"], out="top10_share")
     one = n.crossJoin(s30).crossJoin(streak).crossJoin(events).crossJoin(top)
     enough30 = F.col("_n") >= 30
@@ -621,5 +636,10 @@ def weekly_from(spark, source_dir):
     return weekly(staged_from(spark, source_dir))
 
 
+def token_flows_weekly_from(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return token_flows_weekly(t.bridge_events, token_dimension(t.token_registry, t.price_quotes))
+
+
 def monthly_from(spark, source_dir):
     return monthly(staged_from(spark, source_dir))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the bridge marts; see ``sql_common``."""
 
-from flowmart.plans.sql_common import DIMS, addr, dt, scale, trim, ts
+from flowmart.plans.sql_common import DIMS, addr, dt, scale, signed, trim, ts
 
 STAGED = f"""WITH {DIMS},
 ev AS (SELECT DISTINCT ON (transaction_hash, log_index) * FROM bridge_events),
@@ -330,8 +330,8 @@ BRIDGE_HEALTH_SQL = STAGED + """,
 e AS (
   SELECT *, CASE WHEN lag(tvl_usd) OVER o = 0 THEN NULL
                  ELSE (tvl_usd - lag(tvl_usd) OVER o) / lag(tvl_usd) OVER o * 100 END AS pct,
-         avg(tvl_usd) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
-         avg(tvl_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
+         avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+         avg(volume_usd) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
          row_number() OVER (ORDER BY date DESC) AS k
   FROM d2 WINDOW o AS (ORDER BY date)
 ),
@@ -342,7 +342,7 @@ s30 AS (SELECT stddev_samp(pct) AS vol,
 n AS (SELECT count(*) AS n, max_by(ma7, date) AS m7, max_by(ma30, date) AS m30,
              sum(withdrawals_usd) FILTER (WHERE k <= 7) AS w7, sum(deposits_usd) FILTER (WHERE k <= 7) AS d7 FROM e),
 st AS (SELECT coalesce(min(k) FILTER (WHERE NOT net_flow_usd < 0) - 1, count(*)) AS streak FROM e),
-big AS (SELECT max(amount_usd) AS largest_tx_usd, sum(usd) AS total_usd FROM staged),
+big AS (SELECT max(usd) AS largest_tx_usd, sum(usd) AS total_usd FROM staged),
 top AS (SELECT sum(usd) AS top_usd FROM (SELECT usd FROM staged ORDER BY usd DESC, transaction_hash, log_index LIMIT 10)),
 one AS (
   SELECT CASE WHEN n >= 30 THEN coalesce(vol, 0.0) ELSE 0.0 END AS volatility,
@@ -360,3 +360,24 @@ scored AS (
   FROM one
 )
 SELECT *, CASE WHEN score <= 2 THEN 'LOW' WHEN score <= 4 THEN 'MEDIUM' ELSE 'HIGH' END AS risk FROM scored"""
+
+BRIDGE_TOKEN_FLOWS_WEEKLY_SQL = f"""WITH {DIMS},
+ev AS (SELECT DISTINCT ON (transaction_hash, log_index) *, {addr('token')} AS address FROM bridge_events
+       WHERE entity IN ('AssetsLocked', 'AssetsUnlocked')),
+v AS (
+  SELECT coalesce(t.symbol, ev.address) AS symbol, entity = 'AssetsLocked' AS dep,
+         (date_trunc('week', {dt('timestamp_')}) + INTERVAL 6 DAY)::DATE AS week_end,
+         coalesce({signed('ev.amount', 'coalesce(t.decimals, 18)')}, 0) AS v
+  FROM ev LEFT JOIN tokens t USING (address)
+),
+w AS (
+  SELECT symbol, week_end, sum(CASE WHEN dep THEN v ELSE 0 END) AS deposits, sum(CASE WHEN dep THEN 0 ELSE v END) AS withdrawals,
+         sum(CASE WHEN dep THEN v ELSE -v END) AS net_flow, sum(v) AS volume, count(*) FILTER (dep) AS deposit_count,
+         count(*) FILTER (NOT dep) AS withdrawal_count
+  FROM v GROUP BY ALL
+),
+every AS (SELECT symbol, unnest(range(min(week_end), (SELECT max(week_end) FROM w) + INTERVAL 1 DAY, INTERVAL 7 DAY))::DATE AS week_end FROM w GROUP BY symbol)
+SELECT symbol, week_end, coalesce(deposits, 0) AS deposits, coalesce(withdrawals, 0) AS withdrawals, coalesce(net_flow, 0) AS net_flow,
+       coalesce(volume, 0) AS volume, coalesce(deposit_count, 0) AS deposit_count, coalesce(withdrawal_count, 0) AS withdrawal_count,
+       sum(coalesce(net_flow, 0)) OVER (PARTITION BY symbol ORDER BY week_end) AS tvl
+FROM every LEFT JOIN w USING (symbol, week_end)"""

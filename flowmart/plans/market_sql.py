@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the peg, transfer and staking marts; see ``sql_common``."""
 
-from flowmart.plans.sql_common import DIMS, addr, dt, scale, ts
+from flowmart.plans.sql_common import DIMS, addr, dt, scale, signed, ts
 
 PRICES_SQL = f"""WITH {DIMS},
 dp AS (
@@ -253,3 +253,15 @@ SELECT period, symbol AS token, count(*) FILTER (WHERE c) AS stakes, count(DISTI
        count(*) FILTER (WHERE c AND coalesce(is_permanent, false)) AS permanent,
        coalesce(sum(amount) FILTER (WHERE sm), 0) AS staked, coalesce(sum(total_earned) FILTER (WHERE sm), 0) AS earned
 FROM tg GROUP BY period, symbol"""
+
+MARKET_ITEMS_SQL = f"""WITH logs AS (
+  SELECT DISTINCT ON (e.transaction_hash, e.log_index) e.kind, coalesce(i.item, 'unknown') AS item, e.transaction_hash, e.log_index,
+         lower(e.wallet) AS wallet, coalesce({signed('e.amount', '18')}, 0) AS value
+  FROM market_events e LEFT JOIN market_items i ON lower(i.item_key) = lower(e.item_key)
+),
+fees AS (SELECT transaction_hash, any_value(coalesce({signed('fee.value', '18')}, 0)) AS fee FROM tx_records
+         WHERE source = 'explorer' GROUP BY transaction_hash),
+gas AS (SELECT kind, item, sum(fee) AS gas_fees FROM (SELECT DISTINCT kind, item, transaction_hash FROM logs) LEFT JOIN fees USING (transaction_hash) GROUP BY kind, item)
+SELECT kind, item, count(*) AS transactions, count(DISTINCT wallet) AS wallets, sum(value) AS amount, coalesce(any_value(gas_fees), 0) AS gas_fees,
+       count(DISTINCT wallet) / (SELECT count(DISTINCT wallet) FROM logs) AS participation
+FROM logs JOIN gas USING (kind, item) GROUP BY kind, item"""

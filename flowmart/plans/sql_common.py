@@ -28,6 +28,12 @@ def scale(raw: str, dec: str) -> str:
             f"right({padded}, {dec}) AS DECIMAL(38,18))")
 
 
+def signed(raw: str, dec: str) -> str:
+    """Like ``scale``, but a minus sign is allowed."""
+    t = trim(raw)
+    return f"(CASE WHEN {t} LIKE '-%' THEN -{scale(f'substr({t}, 2)', dec)} ELSE {scale(raw, dec)} END)"
+
+
 def micros(epoch: str) -> str:
     return (f"(CASE WHEN {epoch} > 1000000000000000 THEN {epoch} "
             f"WHEN {epoch} > 1000000000000 THEN {epoch} * 1000 ELSE {epoch} * 1000000 END)")

@@ -10,7 +10,7 @@ import pandas as pd
 TABLES = [
     "token_registry", "pool_registry", "price_quotes", "pool_day_stats", "bridge_events",
     "trove_updates", "trove_liquidations", "token_transfers", "pool_events", "pool_swaps",
-    "reserve_syncs", "stakes",
+    "reserve_syncs", "stakes", "market_items", "market_events", "tx_records", "app_records",
 ]
 
 
