@@ -47,21 +47,27 @@ def write_table(df: DataFrame, wh: Warehouse, layer: str, table: str) -> DataFra
     return wh.read(layer, table)
 
 
-def merge_mart(df: DataFrame, wh: Warehouse, table: str, date_col: str = "date") -> DataFrame:
-    """Merge a daily mart on its dates: the dates present in ``df`` are replaced and all
-    others kept. The table is partitioned by month so that a daily series stays a handful
-    of files; only the months of the batch are rewritten. Returns the mart read back."""
+def merge_dates(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
+    """Merge a daily table at ``path`` on its dates: the dates present in ``df`` are replaced
+    and all others kept. The table is partitioned by month so that a daily series stays a
+    handful of files; only the months of the batch are rewritten. Returns the table read back."""
+    spark = df.sparkSession
     keyed = df.withColumn("month", F.trunc(date_col, "month"))
-    if table_exists(df.sparkSession, wh.path(MARTS, table)):
-        checkpoint_dir(df.sparkSession)
+    if table_exists(spark, path):
+        checkpoint_dir(spark)
         keyed = keyed.checkpoint()
-        touched = wh.read(MARTS, table).join(keyed.select("month").distinct(), "month", "left_semi")
+        touched = spark.read.parquet(path).join(keyed.select("month").distinct(), "month", "left_semi")
         others = touched.join(keyed.select(date_col).distinct(), date_col, "left_anti")
         # stored first, as the write replaces the files that it reads
         keyed = keyed.unionByName(others).checkpoint()
     (keyed.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
-     .parquet(wh.path(MARTS, table)))
-    return wh.read(MARTS, table).select(*df.columns)
+     .parquet(path))
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def merge_mart(df: DataFrame, wh: Warehouse, table: str, date_col: str = "date") -> DataFrame:
+    """Merge a daily mart into the warehouse; see ``merge_dates``."""
+    return merge_dates(df, wh.path(MARTS, table), date_col)
 
 
 def count_bad_amounts(df: DataFrame, columns: list[str]) -> DataFrame:

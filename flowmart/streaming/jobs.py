@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from flowmart import schemas
 from flowmart.functions.time import epoch_to_date
+from flowmart.jobs.layers import merge_dates
 from flowmart.operators.filters import dedup_logs
 from flowmart.plans import bridge, peg
 from flowmart.sources.sinks import append_new_keys, new_location, table_exists
@@ -37,8 +38,8 @@ def _load_unseen(batch: DataFrame, raw_path: str) -> DataFrame:
     return append_new_keys(_month(dedup_logs(batch)), raw_path, LOG_KEYS, partition_by=[EVENT_MONTH])
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception():
@@ -64,28 +65,22 @@ def bridge_daily(spark: SparkSession, landing: str, tokens: DataFrame, root: str
     """Keep the daily bridge mart (USD per side, net flow, running TVL) correct as
     logs arrive, late ones included.
 
-    Each micro-batch appends its unseen logs to ``<root>/raw``, recomputes the daily
-    sums of every month it touches from the raw table (so a replayed batch gives
-    the same result), replaces those months in ``<root>/daily_sums``, and rewrites
-    the small daily mart with running totals at ``<root>/daily``."""
+    The stream's state holds the key of every log seen and the sums of every date, so a batch
+    reads its own rows only. It emits the whole sums of the dates it touches, which replace
+    those at ``<root>/daily_sums``; a repeated batch gives the same table. The small daily mart
+    at ``<root>/daily`` is then written anew with running totals."""
     ckpt = checkpoint or new_location(spark, "bridge-daily-checkpoint")
-    raw_path, sums_path, mart_path = f"{root}/raw", f"{root}/daily_sums", f"{root}/daily"
-    dim = F.broadcast(tokens)
+    sums_path, mart_path = f"{root}/daily_sums", f"{root}/daily"
+    stream = read_landed(spark, landing, schemas.BRIDGE_EVENTS, file_glob, max_files_per_trigger)
+    side = lambda kind: F.sum(F.when(F.col("type") == kind, F.col("usd")).otherwise(0.0))
+    sums = bridge.stage(stream, tokens).groupBy("date").agg(
+        side("deposit").alias("deposits_usd"), side("withdrawal").alias("withdrawals_usd"))
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        _load_unseen(batch, raw_path)
-        touched = _month(batch).select(EVENT_MONTH).distinct()
-        raw = spark.read.parquet(raw_path)
-        affected = raw.join(F.broadcast(touched), EVENT_MONTH, "left_semi").drop(EVENT_MONTH)
-        sums = bridge.daily_base(bridge.stage(affected, dim, deduplicated=True)).withColumn(
-            "month", F.trunc("date", "month"))
-        (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
-         .parquet(sums_path))
-        daily = bridge.with_tvl(spark.read.parquet(sums_path).drop("month"))
-        daily.select("date", "deposits_usd", "withdrawals_usd", "net_flow_usd", "tvl_usd").write.mode(
-            "overwrite").parquet(mart_path)
-
-    _run(read_landed(spark, landing, schemas.BRIDGE_EVENTS, file_glob, max_files_per_trigger), handle, ckpt)
+        touched = batch.withColumn("net_flow_usd", F.col("deposits_usd") - F.col("withdrawals_usd"))
+        bridge.with_tvl(merge_dates(touched, sums_path)).write.mode("overwrite").parquet(mart_path)
+
+    _run(sums, handle, ckpt, "update")
     if not table_exists(spark, mart_path):
         return spark.createDataFrame([], "date date, deposits_usd double, withdrawals_usd double, "
                                          "net_flow_usd double, tvl_usd double")
