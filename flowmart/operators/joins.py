@@ -5,7 +5,7 @@ event tables, so they are broadcast -- but only after their row count has been
 checked; a dimension above the limit falls back to a shuffled join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSION_ROW_LIMIT = 1_000_000
@@ -62,3 +62,24 @@ def natural_outer_merge(left: DataFrame, right: DataFrame) -> DataFrame:
     cols += [F.col(f"l.{c}") for c in left.columns if c not in shared]
     cols += [F.col(f"r.{c}") for c in right.columns if c not in shared]
     return joined.select(*cols)
+
+
+def asof_join(left: DataFrame, right: DataFrame, keys: list[str], at: str, newest: list[str], out: str,
+              slice_width: int) -> DataFrame:
+    """``left`` with the newest row of ``right`` before each row as the struct ``out``.
+
+    Rows match on ``keys``, and the number ``at`` (such as a second) must be smaller on the
+    right; of several such rows the last by ``at`` and ``newest`` is taken, and without any,
+    ``out`` is null. Both sides are cut into slices of ``slice_width`` along ``at``, so that a
+    key with many rows is spread over tasks. What a slice needs from earlier ones is carried
+    over by a table of one row per key and slice."""
+    values = F.struct(*[F.col(c) for c in right.columns if c not in keys])
+    latest = right.groupBy(*keys, at).agg(F.max_by(values, F.struct(*newest)).alias(out))
+    both = left.withColumns({out: F.lit(None).cast(latest.schema[out].dataType), "_left": F.lit(True)}).unionByName(
+        latest.withColumn("_left", F.lit(False)), allowMissingColumns=True).withColumn("_slice", F.floor(F.col(at) / slice_width))
+    slices = both.groupBy(*keys, "_slice").agg(F.max_by(out, F.when(F.col(out).isNotNull(), F.col(at))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(*keys, "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    before = Window.partitionBy(*keys, "_slice").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn(out, F.last(out, ignorenulls=True).over(before)).where("_left")
+    return found.join(carried, [*keys, "_slice"]).withColumn(out, F.coalesce(out, "_carried")).select(*left.columns, out)

@@ -146,3 +146,16 @@ def trailing_streak(df: DataFrame, condition: Column, order) -> DataFrame:
     return flagged.crossJoin(last_break).agg(
         F.count_if(F.col("_lb").isNull() | (F.struct(*order) > F.col("_lb"))).alias("streak")
     )
+
+
+def overlapping_blocks(df: DataFrame, order: list, overlap: int, rows: int) -> DataFrame:
+    """``df`` in blocks of ``rows`` rows along a total ``order``, for windows that look back
+    ``overlap`` rows at most. Each block in ``_block`` also holds the last rows before it,
+    marked by ``_before``; ``_at`` is the place in the order. A window over a block then sees
+    all it needs, and no task orders more than one block."""
+    placed = ordered_running_sum(df.withColumn("_one", F.lit(1).cast("long")), "_one", order, "_at").drop("_one")
+    block = F.floor(F.col("_at") / rows)
+    here = F.struct(block.alias("_block"), F.lit(False).alias("_before"))
+    after = F.struct((block + 1).alias("_block"), F.lit(True).alias("_before"))
+    copies = F.when(F.col("_at") % rows >= rows - overlap, F.array(here, after)).otherwise(F.array(here))
+    return placed.select("*", F.inline(copies))

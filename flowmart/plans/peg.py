@@ -29,6 +29,8 @@ HEALTH_LABELS = ["HEALTHY", "GOOD", "WARNING", "CONCERN", "CRITICAL"]
 # Alert levels by absolute percent deviation: green below 2, yellow below 5, else red; alert above 2.
 ALERT_LIMIT = 2.0
 OFF_PEG = 0.02
+# Prices that one task orders for the moving volatility.
+HISTORY_BLOCK = 100_000
 PRICE_COLUMNS = ["transaction_hash", "log_index", "pool", "ts", "price", "deviation", "pegged_reserve"]
 
 
@@ -104,7 +106,7 @@ def history(prices: DataFrame, pool: str | None = None, as_of=None, hours: int =
     sample deviation of the last 10 prices x 100 (null until 10 rows exist).
 
     ``pool`` defaults to the dollar pool with the most updates and ``as_of`` to its
-    latest update; the time range bounds the ordered window."""
+    latest update. Prices are ordered in blocks, so a busy pool is spread over tasks."""
     spark = prices.sparkSession
     if pool is None:
         choice = prices.groupBy("pool").agg(F.count(F.lit(1)).alias("_n")).agg(
@@ -118,10 +120,10 @@ def history(prices: DataFrame, pool: str | None = None, as_of=None, hours: int =
         anchor = spark.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
     lo = F.col("_as_of") - F.make_dt_interval(hours=F.lit(hours))
     recent = p.crossJoin(F.broadcast(anchor)).where((F.col("ts") > lo) & (F.col("ts") <= F.col("_as_of")))
-    order = ["ts", "block_number", "log_index"]
-    return recent.select(
-        "transaction_hash", "log_index", "ts", "price", "deviation",
-        (win.rolling_stddev_strict("price", 10, order, "pool") * 100.0).alias("volatility"))
+    blocks = win.overlapping_blocks(recent, ["ts", "block_number", "log_index", "transaction_hash"], 9, HISTORY_BLOCK)
+    volatility = win.rolling_stddev_strict("price", 10, "_at", "_block") * 100.0
+    return blocks.withColumn("volatility", volatility).where(~F.col("_before")).select(
+        "transaction_hash", "log_index", "ts", "price", "deviation", "volatility")
 
 
 def deviation_histogram(prices: DataFrame, bins: int = 30) -> DataFrame:
