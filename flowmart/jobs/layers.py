@@ -68,9 +68,3 @@ def merge_dates(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
 def merge_mart(df: DataFrame, wh: Warehouse, table: str, date_col: str = "date") -> DataFrame:
     """Merge a daily mart into the warehouse; see ``merge_dates``."""
     return merge_dates(df, wh.path(MARTS, table), date_col)
-
-
-def count_bad_amounts(df: DataFrame, columns: list[str]) -> DataFrame:
-    from flowmart.functions.amounts import is_bad_amount
-
-    return df.agg(*[F.count_if(is_bad_amount(c)).alias(f"bad_{c}") for c in columns])

@@ -12,6 +12,7 @@ from flowmart.functions.time import epoch_micros
 from flowmart.operators.filters import latest_per_key
 from flowmart.plans import bridge, pools
 from flowmart.plans.dims import token_dimension
+from flowmart.session import stored
 from flowmart.sources import sinks
 from flowmart.sources.tables import Tables
 
@@ -70,8 +71,8 @@ def dated_export_from(spark: SparkSession, source_dir: str, as_of: str | None =
 def metrics_snapshot_from(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the pool summary and efficiency tables with scalars as JSON documents."""
     liquidity, stats, dims = pools._all(spark, source_dir)
-    tables = {"pool_summary": pools.summary(liquidity, stats, dims),
-              "pool_efficiency": pools.efficiency(liquidity, stats, dims)}
+    eff = stored(pools.efficiency(liquidity, stats, dims))
+    tables = {"pool_summary": pools.summary(liquidity, stats, dims, eff=eff), "pool_efficiency": eff}
     return sinks.metrics_snapshot(tables, {"source_dir": source_dir},
                                   sinks.new_location(spark, "metrics-snapshot"), "pools_refresh")
 

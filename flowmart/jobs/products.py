@@ -16,6 +16,7 @@ from flowmart.operators import windows as win
 from flowmart.operators.joins import align_series
 from flowmart.plans import bridge, pools, swaps, wallets
 from flowmart.plans.dims import pool_dimension, token_dimension
+from flowmart.sources.sinks import merge_into_buckets
 from flowmart.sources.tables import Tables
 
 
@@ -52,10 +53,10 @@ def kpi_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = No
 
 
 def wallet_profile_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish one profile per wallet over all products."""
+    """Publish one profile per wallet over all products. A further run writes changed profiles only."""
     t = Tables(spark, source_dir)
     logs = wallets.activity(t, wallets.PROFILE_COUNTS)
-    return write_table(wallets.profiles(logs, t.app_records), Warehouse(spark, warehouse, "wallets"), MARTS, "wallet_profile")
+    return merge_into_buckets(wallets.profiles(logs, t.app_records), Warehouse(spark, warehouse, "wallets").path(MARTS, "wallet_profile"), "wallet")
 
 
 def cohort_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

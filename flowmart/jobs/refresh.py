@@ -9,10 +9,10 @@ changes no written table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.jobs.layers import MARTS, STAGING, Warehouse, count_bad_amounts, land_raw, merge_mart, write_table
+from flowmart.jobs.layers import MARTS, STAGING, Warehouse, land_raw, merge_mart, write_table
 from flowmart.plans import bridge, lending, peg, pools, staking, swaps, transfers
 from flowmart.plans.dims import pool_dimension, symbol_dimension, token_dimension
-from flowmart.sources.sinks import metrics_snapshot, validate_table
+from flowmart.sources.sinks import load_report, metrics_snapshot, observed_load
 from flowmart.sources.tables import Tables
 
 BRIDGE_REFRESH_COLUMNS = [
@@ -25,10 +25,9 @@ def bridge_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     """Land raw bridge logs, stage them priced, and publish the daily flow and TVL marts."""
     t = Tables(spark, source_dir)
     wh = Warehouse(spark, warehouse, "bridge")
-    events = t.bridge_events
-    report = validate_table(events)
-    write_table(report.crossJoin(count_bad_amounts(events, ["amount"])), wh, STAGING, "bridge_load_report")
+    events, checks = observed_load(t.bridge_events)
     raw = land_raw(events, wh, "bridge_events")
+    write_table(load_report(spark, checks), wh, STAGING, "bridge_load_report")
     staged = bridge.stage(raw, token_dimension(t.token_registry, t.price_quotes), deduplicated=True)
     staged = write_table(staged, wh, STAGING, "bridge_events")
     merge_mart(bridge.daily_overall(staged), wh, "bridge_daily_overall")
@@ -84,7 +83,7 @@ def pools_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     merge_mart(pools.protocol_volume(stats, dims), wh, "pool_protocol_volume")
     merge_mart(pools.protocol_fees(stats), wh, "pool_protocol_fees")
     eff = write_table(pools.efficiency(liquidity, stats, dims), wh, MARTS, "pool_efficiency")
-    summary = pools.summary(liquidity, stats, dims)
+    summary = pools.summary(liquidity, stats, dims, eff=eff)
     metrics_snapshot({"pool_summary": summary, "pool_efficiency": eff}, {"job": "pools_refresh"},
                      wh.path(MARTS, "metrics_snapshots"), "pools_refresh")
     return tvl.select(*POOLS_REFRESH_COLUMNS)

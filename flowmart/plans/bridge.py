@@ -20,6 +20,7 @@ from flowmart.operators.filters import band_upper, bucket_fixed, dedup_logs, rul
 from flowmart.operators.joins import lookup_join
 from flowmart.operators.quantiles import exact_percentiles
 from flowmart.plans.dims import DEFAULT_DECIMALS, token_dimension
+from flowmart.session import stored
 from flowmart.sources.tables import Tables
 
 DEPOSIT_ENTITY = "AssetsLocked"
@@ -291,11 +292,16 @@ def token_flows_weekly(events: DataFrame, tokens: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
+def _anchor(staged: DataFrame) -> DataFrame:
+    return staged.agg(F.max("date").alias("_d"))
+
+
 
 def summary(staged: DataFrame) -> DataFrame:
     """One row anchored on the latest data date."""
-    d = with_tvl(daily_base(staged)).withColumn(
-        "tx", F.col("deposit_count") + F.col("withdrawal_count"))
+    active = wallet_days(staged)
+    d = with_tvl(active.groupBy("date").agg(
+        F.sum("volume_usd").alias("volume_usd"), F.sum("net_flow_usd").alias("net_flow_usd"), F.sum("tx").alias("tx")))
     d = d.withColumn("_lag7", win.lagged("tvl_usd", 7, "date")).withColumn(
         "_lag30", win.lagged("tvl_usd", 30, "date"))
     day = d.agg(
@@ -316,7 +322,7 @@ def summary(staged: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(F.when(cond, F.col("tx"))), F.lit(0)).cast("long").alias(f"tx_{p}")
           for p, cond in _period_filters("date", "as_of")],
     )
-    last_seen = staged.where(F.col("wallet").isNotNull()).groupBy("wallet").agg(
+    last_seen = active.where(F.col("wallet").isNotNull()).groupBy("wallet").agg(
         F.max("date").alias("_last"))
     users = last_seen.crossJoin(F.broadcast(day.select("as_of"))).agg(
         *[F.count_if(cond).alias(f"users_{p}") for p, cond in _period_filters("_last", "as_of")],
@@ -335,6 +341,13 @@ def summary(staged: DataFrame) -> DataFrame:
     )
 
 
+def wallet_days(staged: DataFrame) -> DataFrame:
+    """Per date and wallet (null for logs without one): logs, USD volume and net flow. Stored, so
+    that the events are read once for daily figures and wallets alike."""
+    return stored(staged.groupBy("date", "wallet").agg(
+        F.count("*").alias("tx"), F.sum("usd").alias("volume_usd"), F.sum(F.when(DEP(), F.col("usd")).otherwise(-F.col("usd"))).alias("net_flow_usd")))
+
+
 def _period_filters(date_col: str, anchor: str):
     d, a = F.col(date_col), F.col(anchor)
     return [
@@ -434,7 +447,7 @@ def user_segments(staged: DataFrame) -> DataFrame:
 def token_users(staged: DataFrame, top_k: int = 10) -> DataFrame:
     """Per symbol with deposits: depositors, mean and exact median of per-depositor
     totals, and the share of the token's deposit USD held by its ``top_k`` largest deposits."""
-    deps = staged.where(DEP())
+    deps = stored(staged.where(DEP()).select("symbol", "depositor", "usd", "transaction_hash", "log_index"))
     per_user = deps.where(F.col("depositor").isNotNull()).groupBy("symbol", "depositor").agg(
         F.sum("usd").alias("_tot"))
     stats = per_user.groupBy("symbol").agg(
@@ -442,15 +455,14 @@ def token_users(staged: DataFrame, top_k: int = 10) -> DataFrame:
         exact_percentiles(per_user, "_tot", {"median_user_usd": 0.5}, group=["symbol"]), "symbol", "left")
     conc = top_k_concentration(deps, "usd", top_k, ["transaction_hash", "log_index"],
                                partition=["symbol"], out="top10_share")
-    symbols = deps.select("symbol").distinct()
-    return symbols.join(stats, "symbol", "left").join(conc, "symbol", "left").select(
+    return conc.join(stats, "symbol", "left").select(
         "symbol", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
         "avg_user_usd", "median_user_usd", "top10_share")
 
 
 def health(staged: DataFrame) -> DataFrame:
     """One-row health indicators and a rule-based risk level."""
-    d = with_tvl(daily_base(staged))
+    d = stored(with_tvl(daily_base(staged)))
     prev = win.lagged("tvl_usd", 1, "date")
     d = d.withColumn("_pct", pct_change("tvl_usd", prev)).withColumn(
         "_ma7", win.rolling_mean("volume_usd", 7, "date")).withColumn(
@@ -547,8 +559,9 @@ def active_users(staged: DataFrame) -> DataFrame:
     Each wallet is reduced to one row of period flags first, so no distinct
     count is repeated per period.
     """
-    wd = staged.where(F.col("wallet").isNotNull()).select("wallet", "date")
-    anchor = staged.agg(F.max("date").alias("_d"))
+    active = wallet_days(staged)
+    wd = active.where(F.col("wallet").isNotNull()).select("wallet", "date")
+    anchor = active.agg(F.max("date").alias("_d"))
     flagged = wd.crossJoin(F.broadcast(anchor))
     frames = [f for f in _period_frames("date", "_d") if f[0] != "all"]
     per_wallet = flagged.groupBy("wallet").agg(

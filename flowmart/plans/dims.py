@@ -19,12 +19,15 @@ def price_snapshot(price_quotes: DataFrame) -> DataFrame:
     """(price_id, usd): the newest non-null quote of each asset.
 
     One snapshot is applied to all history: metrics value past flows at
-    today's price.
+    today's price. A snapshot without any price is an error, as all flows would count as 0.
     """
     q = price_quotes.select("price_id", nan_to_null("usd").alias("usd"), "quoted_at").where(
         F.col("usd").isNotNull()
     )
-    return q.groupBy("price_id").agg(F.max_by("usd", "quoted_at").alias("usd"))
+    newest = q.groupBy("price_id").agg(F.max_by("usd", "quoted_at").alias("usd"))
+    # one row of all assets exists even without a quote, and so can fail the query
+    listed = newest.agg(F.collect_list(F.struct("price_id", "usd")).alias("prices"))
+    return listed.select(F.inline(F.when(F.size("prices") == 0, F.raise_error(F.lit("the price snapshot is empty"))).otherwise(F.col("prices"))))
 
 
 def token_dimension(token_registry: DataFrame, price_quotes: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from flowmart.operators.filters import band_upper, dedup_logs, latest_per_key, m
 from flowmart.operators.joins import exclude_keys
 from flowmart.operators.quantiles import exact_percentiles
 from flowmart.plans.dims import token_dimension
+from flowmart.session import stored
 from flowmart.sources.tables import Tables
 
 OPEN, CLOSE, ADJUST, REFINANCE = 0, 1, 2, 3
@@ -175,10 +176,9 @@ def edits(loans: DataFrame) -> DataFrame:
                     "date", "principal", "coll", "open_principal", "open_coll")
 
 
-def _per_date_ops(loans: DataFrame) -> DataFrame:
-    """Counts and distinct borrowers of opens, closes and adjustments per date,
-    reduced to one row per (date, operation, borrower) first."""
-    per = loans.groupBy("date", "operation", "borrower").agg(F.count(F.lit(1)).alias("_n"))
+def _per_date_ops(per: DataFrame) -> DataFrame:
+    """Counts and distinct borrowers of opens, closes and adjustments per date, from one row
+    per (date, operation, borrower) with its logs in ``_n``."""
     agg = []
     for code, name in ((OPEN, "opens"), (CLOSE, "closes"), (ADJUST, "adjustments")):
         agg.append(F.coalesce(F.sum(F.when(F.col("operation") == code, F.col("_n"))), F.lit(0)).alias(name))
@@ -191,11 +191,17 @@ def daily(loans: DataFrame) -> DataFrame:
     """Daily loan activity with gross (openings) and net (newest state per
     borrower, placed on its date) principal and collateral."""
     zero = F.lit(0).cast("decimal(38,18)")
-    ops = _per_date_ops(loans)
-    gross = loans.where(F.col("operation") == OPEN).groupBy("date").agg(
+    order = F.struct(*ORDER)
+    # one row per date, operation and borrower serves all three parts, so the logs are read once
+    per = stored(loans.groupBy("date", "operation", "borrower").agg(
+        F.count("*").alias("_n"), F.sum("principal").alias("principal"), F.sum("coll").alias("coll"), F.max(order).alias("_order"),
+        F.max_by(F.struct("principal", "coll"), order).alias("_state")))
+    ops = _per_date_ops(per)
+    gross = per.where(F.col("operation") == OPEN).groupBy("date").agg(
         F.sum("principal").alias("gross_principal"), F.sum("coll").alias("gross_coll"))
-    net = latest_states(loans).groupBy("date").agg(
-        F.sum("principal").alias("net_principal"), F.sum("coll").alias("net_coll"))
+    newest = per.groupBy("borrower").agg(F.max_by(F.struct("date", "_state"), "_order").alias("_last"))
+    net = newest.groupBy("_last.date").agg(
+        F.sum("_last._state.principal").alias("net_principal"), F.sum("_last._state.coll").alias("net_coll"))
     d = ops.join(gross, "date", "left").join(net, "date", "left")
     for c in ("gross_principal", "gross_coll", "net_principal", "net_coll"):
         d = d.withColumn(c, F.coalesce(F.col(c), zero).cast("decimal(38,18)"))

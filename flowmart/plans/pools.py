@@ -19,6 +19,7 @@ from flowmart.operators.joins import lookup_join
 from flowmart.plans.dims import DEFAULT_DECIMALS, pool_dimension, symbol_dimension
 from flowmart.plans.legs import (POOL_BTC_DERIVATIVES, POOL_DOLLAR_LEGS, attach_pool,
                                  preferred_value, scale_legs)
+from flowmart.session import stored
 from flowmart.sources.tables import Tables
 
 LIQUIDITY_KINDS = {"mint": "deposit", "burn": "withdrawal"}
@@ -287,8 +288,9 @@ def efficiency(liquidity: DataFrame, stats: DataFrame, pools: DataFrame, as_of=N
                     "fee_apr", score.alias("score"))
 
 
-def summary(liquidity: DataFrame, stats: DataFrame, pools: DataFrame, as_of=None) -> DataFrame:
-    eff = efficiency(liquidity, stats, pools, as_of)
+def summary(liquidity: DataFrame, stats: DataFrame, pools: DataFrame, as_of=None, eff: DataFrame | None = None) -> DataFrame:
+    """One row over all pools. Pass the rows of ``efficiency`` as ``eff`` where they are known."""
+    eff = efficiency(liquidity, stats, pools, as_of) if eff is None else eff
     anchor = (_latest_stat_date(stats) if as_of is None
               else stats.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of")))
     recent = (F.col("date") >= F.date_sub("_as_of", 7)) & (F.col("date") <= F.col("_as_of"))
@@ -438,7 +440,8 @@ def summary_from(spark, source_dir):
 
 
 def insights_from(spark, source_dir):
-    return insights(*_all(spark, source_dir))
+    liquidity, stats, dims = _all(spark, source_dir)
+    return insights(stored(liquidity), stored(stats), dims)
 
 
 def refresh_mart_from(spark, source_dir):

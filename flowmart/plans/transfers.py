@@ -133,17 +133,19 @@ def recent_volume(staged: DataFrame, n: int = RECENT_TRANSFERS) -> DataFrame:
                       F.coalesce(F.sum(F.coalesce("amount", _zero())), _zero()).cast("decimal(38,18)").alias("volume"))
 
 
-def partner_transfers(staged: DataFrame, partner: str | None = None) -> DataFrame:
+def busiest_sender(transfers: DataFrame) -> str | None:
+    """The address, apart from the zero address, that sends the most transfers, copies included."""
+    sent = transfers.groupBy(normalize_address("from_address").alias("sender")).agg(F.count("*").alias("n"))
+    return sent.where(F.col("sender") != ZERO_ADDRESS).agg(F.max_by("sender", F.struct("n", "sender"))).first()[0]
+
+
+def partner_transfers(transfers: DataFrame, tokens: DataFrame, partner: str | None = None) -> DataFrame:
     """Transfers sent by one partner address: date, recipient, symbol, scaled amount.
-    ``partner`` defaults to the address (not the zero address) that sends the most transfers."""
-    if partner is None:
-        choice = staged.where(F.col("from_address") != ZERO_ADDRESS).groupBy("from_address").agg(
-            F.count(F.lit(1)).alias("_n")).agg(
-            F.max_by("from_address", F.struct("_n", "from_address")).alias("_partner"))
-    else:
-        choice = staged.sparkSession.range(1).select(F.lower(F.trim(F.lit(partner))).alias("_partner"))
-    p = staged.join(F.broadcast(choice), F.col("from_address") == F.col("_partner"))
-    return p.select("transaction_hash", "log_index", "date", F.col("to_address").alias("recipient"), "symbol",
+    ``partner`` defaults to the busiest sender. Only the partner's transfers are shuffled to
+    remove copies."""
+    sender = partner or busiest_sender(transfers) or ""
+    sent = transfers.where(normalize_address("from_address") == sender.strip().lower())
+    return stage(sent, tokens).select("transaction_hash", "log_index", "date", F.col("to_address").alias("recipient"), "symbol",
                     "amount")
 
 
@@ -199,7 +201,8 @@ def recent_volume_from(spark, source_dir):
 
 
 def partner_transfers_from(spark, source_dir):
-    return partner_transfers(staged_from(spark, source_dir))
+    t = Tables(spark, source_dir)
+    return partner_transfers(t.token_transfers, token_dimension(t.token_registry, t.price_quotes))
 
 
 def supply_snapshot_from(spark, source_dir):

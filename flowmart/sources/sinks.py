@@ -9,13 +9,13 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.time import epoch_to_timestamp
 from flowmart.functions.amounts import is_bad_amount
 from flowmart.operators import windows as win
-from flowmart.session import checkpoint_dir
+from flowmart.session import checkpoint_dir, stored
 
 VERSION = "1"
 
@@ -88,6 +88,23 @@ def validate_table(df: DataFrame, required=("transaction_hash", "log_index", "ti
                     F.col("bad_amounts").cast("long"), F.col("bad_times").cast("long"))
 
 
+def observed_load(df: DataFrame, required=("transaction_hash", "log_index", "timestamp_", "entity", "token", "amount"),
+                  amount: str = "amount", epoch: str = "timestamp_") -> tuple[DataFrame, Observation]:
+    """``df`` with checks that are counted while it is written, without a scan of their own."""
+    require_columns(df, list(required))
+    checks = Observation()
+    return df.observe(checks, F.count("*").alias("rows"), F.count_if(is_bad_amount(amount)).alias("bad_amounts"),
+                      F.count_if(~F.col(epoch).between(10**9, 10**16)).alias("bad_times")), checks
+
+
+def load_report(spark: SparkSession, checks: Observation) -> DataFrame:
+    """One row of what ``observed_load`` counted. An empty load is an error."""
+    counts = checks.get
+    if not counts["rows"]:
+        raise EmptyTableError("table is empty")
+    return spark.createDataFrame([tuple(counts[c] for c in ("rows", "bad_amounts", "bad_times"))], "rows long, bad_amounts long, bad_times long")
+
+
 # ---------------------------------------------------------------- incremental raw load
 
 def touched_partitions(table: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -165,6 +182,31 @@ def merge_into_new_location(batch: DataFrame, target_path: str | None, keys, out
     return spark.read.format(fmt).load(out_path)
 
 
+def merge_into_buckets(batch: DataFrame, path: str, keys, buckets: int = 64) -> DataFrame:
+    """Upsert ``batch`` into the table at ``path``, which is kept in buckets by a hash of its
+    keys. Only buckets with rows that are new or differ are written again, so a small batch
+    costs little however large the table is, and merging a batch twice writes nothing. The
+    first write fixes the number of buckets. Returns the table."""
+    spark = batch.sparkSession
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    require_columns(batch, keys, "batch")
+    check_unique(batch, keys)
+    exists = table_exists(spark, path)
+    if exists:
+        table = spark.read.parquet(path)
+        buckets = table.select("_buckets").first()[0]
+    placed = batch.withColumns({"_buckets": F.lit(buckets), "_bucket": F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")})
+    if exists:
+        placed, columns = stored(placed), placed.columns
+        touched = lambda df: table.where(F.col("_bucket").isin([r[0] for r in df.select("_bucket").distinct().collect()])).select(*columns)
+        placed = stored(placed.exceptAll(touched(placed)))
+        # stored first, as the write replaces the files that it reads
+        placed = stored(placed.unionByName(touched(placed).join(placed.select(*keys), keys, "left_anti")))
+    (placed.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_buckets", "_bucket").parquet(path))
+    return spark.read.parquet(path).select(*batch.columns)
+
+
 def append_with_ids(df: DataFrame, target: str, order: list[str], id_col: str = "id",
                     fmt: str = "parquet") -> DataFrame:
     """Append ``df`` to ``target`` with consecutive ids after the target's current

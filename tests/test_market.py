@@ -78,6 +78,6 @@ def test_net_flow_keeps_the_last_decimal(spark):
     arrived = dt.datetime(2026, 1, 1)
     events = spark.createDataFrame([("0x1", 0, 1, T0, "AssetsLocked", "0xa", "1", None, "0xw", None, arrived),
                                     ("0x2", 0, 1, T0, "AssetsUnlocked", "0xa", "4", "0xw", "0xw", "0", arrived)], schemas.BRIDGE_EVENTS)
-    staged = bridge.stage(events, token_dimension(tokens, spark.createDataFrame([], schemas.PRICE_QUOTES)))
+    staged = bridge.stage(events, token_dimension(tokens, spark.createDataFrame([("x", 1.0, arrived)], schemas.PRICE_QUOTES)))
     row = bridge.daily_by_token(staged).first()
     assert row.net_flow_native == row.tvl_native == Decimal("-0.000000000000000003")
