@@ -72,9 +72,15 @@ class Encoder(dict):
             t.encode() if t in special else bytes(byte_of[c] for c in t) for t in self.names]
 
     def encode(self, text: str) -> bytes:
+        if not self.drops_space and self.marked(text):  # white space before a special token ends there
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         plain = self.drops_space and not CONTROL_SPACE.search(text)
         return b"".join(map(self.__getitem__, text.split() if plain else self.chunks(text)))
 
+    def marked(self, text: str) -> bool:
+        """Whether the text holds a special token."""
+        return any(s in text for s in self.special)
+
     def decode(self, ids: bytes) -> str:
         """What the library's ``decode(ids, skip_special_tokens=False)`` returns."""
         numbers = memoryview(ids).cast("I")
@@ -137,7 +143,7 @@ def encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_CHARS) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of two-column batches, in slices of bounded size."""
     for batch in batches:
         keys, texts, chars = [], [], 0
@@ -145,7 +151,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]
             keys.append(key.as_py())
             texts.append(text.as_py())
             chars += len(texts[-1])
-            if chars >= SLICE_CHARS:
+            if chars >= most:
                 yield keys, texts
                 keys, texts, chars = [], [], 0
         if keys:

@@ -51,6 +51,7 @@ NEARLY_ALL = 0.9
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr", "tbody", "tfoot"}}
 VOID = {"hr"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are menus or notices if they stay the same, even amid main text.
 GROUPS = set("div section article main center table ul ol dl details fieldset figure".split())
 OUTERMOST = {"page", "html", "body"}
@@ -234,7 +235,10 @@ def is_aside(node: list, text: int, with_comments: int) -> bool:
     if tag != "form" and ASIDE_WORDS.isdisjoint(words):
         return False
     if not node[5] and tag not in ("form", "article"):
-        return True  # a lone block, such as the advert on a page without text
+        if ASIDE_WORDS.issuperset(words):
+            return True  # a lone block, such as the advert on a page without text
+        if tag in HEADINGS:
+            return False  # the title of a page may be called a banner title
     if not COMMENTS.isdisjoint(words):
         return varying(node, True) <= NEARLY_ALL * with_comments
     return varying(node, False) <= text / 2

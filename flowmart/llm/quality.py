@@ -125,7 +125,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel, id_col: str = "doc_id"
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.iloc[at:at + BLOCK]
-                yield pd.DataFrame({"id": part["id"], "score": shared.value.score(list(part["text"]))})
+                # shares of rounded sums may lie just above 1
+                yield pd.DataFrame({"id": part["id"], "score": shared.value.score(list(part["text"])).clip(0, 1)})
 
     return rows.mapInPandas(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")
 

@@ -34,6 +34,8 @@ FREQUENT = 5_000
 SEGMENT = WINDOW - GRAM + 1
 #: Orders rows without an id after all others.
 LAST = 2**63 - 1
+#: Bytes of a word's hash that are sent to the shards.
+HASH_BYTES = 6
 FACTORS = np.random.default_rng(11).integers(1, 2**63, WINDOW, np.uint64) * np.uint64(2) + np.uint64(1)
 
 SEGMENTS = "key long, id long, text_key long, start int, windows int, words binary"
@@ -132,8 +134,9 @@ def group_segments(docs: pa.Table, shared: pa.Table) -> pa.Table:
     ends = np.cumsum(lengths)
     places = np.arange(ends[-1]) + np.repeat(begin - ends + lengths, lengths)
     valid = pa.py_buffer(np.packbits(~later, bitorder="little"))
-    offsets = pa.py_buffer(np.concatenate([[0], ends * 8]).astype(np.int32))
-    words = pa.Array.from_buffers(pa.binary(), len(later), [valid, offsets, pa.py_buffer(hashes[places])])
+    offsets = pa.py_buffer(np.concatenate([[0], ends * HASH_BYTES]).astype(np.int32))
+    sent = np.ascontiguousarray(hashes[places].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+    words = pa.Array.from_buffers(pa.binary(), len(later), [valid, offsets, pa.py_buffer(sent)])
     text_start = np.searchsorted(parent, text)
     return pa.table([np.where(later, ids, key), ids, docs["text_key"].to_numpy()[text], (begin - text_start).astype(np.int32),
                      windows.astype(np.int32), words], SEGMENT_SCHEMA)
@@ -231,7 +234,8 @@ def repeated_ranges(segments: pa.Table) -> pa.Table:
         symbols = np.zeros(lengths.sum(), np.int64)
         inside = np.ones(len(symbols), bool)
         inside[np.cumsum(lengths) - 1] = False
-        words = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint64)
+        sent = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+        words = np.pad(sent, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
         symbols[inside] = np.unique(words, return_inverse=True)[1] + 1
         index, segment = PassageIndex(symbols), np.repeat(np.arange(len(lengths)), lengths)
         ids, begin = each["first"].to_numpy()[segment], np.cumsum(lengths) - lengths

@@ -46,3 +46,8 @@ def test_text_after_a_deep_chain_of_elements(spark):
     page = ("<body><div class=top><p>Menu</p></div><div class=ad><p>Buy</p>" + "<div>" * 400 + "deep" + "</div>" * 400
             + "<p>Still an advert for {0}</p></div><div class=text><p>Text {0}</p><p>More of the text {0}</p></div></body>")
     assert texts(spark, [page.format(n) for n in "abc"]) == [[f"Text {n}", f"More of the text {n}"] for n in "abc"]
+
+
+def test_lone_blocks_whose_class_only_mentions_an_aside(spark):
+    page = "<body><h1 class='banner-title'>Title {0}</h1><div class='text has-sidebar'>All of the text {0} in one block.</div><div class=ad>Buy {0}</div></body>"
+    assert texts(spark, [page.format(n) for n in "abc"]) == [[f"Title {n}", f"All of the text {n} in one block."] for n in "abc"]

@@ -20,6 +20,16 @@ def test_quality_on_held_out_documents(spark, sf01, labelled):
     right = truth.where("held_out").join(scored, F.col("doc_id") == scored["id"]).agg(
         F.avg(((F.col("score") >= quality.GOOD) == (F.col("quality") == 1)).cast("int"))).first()[0]
     assert right >= 0.95
+    bounds = scored.agg(F.min("score"), F.max("score")).first()
+    assert 0 <= bounds[0] < bounds[1] <= 1
+
+
+def test_quality_of_equal_votes_is_not_above_one(spark):
+    rng = np.random.default_rng(3)
+    model = quality.NeighbourModel({f"t{i}": i for i in range(20)}, np.eye(20, dtype=np.float32), quality.unit(rng.random((50, 20))), np.ones(50))
+    docs = spark.createDataFrame([(n, " ".join(f"t{i}" for i in rng.integers(0, 20, 30))) for n in range(300)], "doc_id long, text string")
+    scores = quality.score_quality(docs, model).toPandas()["score"]
+    assert scores.min() > 0.99 and scores.max() <= 1
 
 
 def test_toxicity_leaves_clean_documents_alone(labelled):
@@ -28,6 +38,7 @@ def test_toxicity_leaves_clean_documents_alone(labelled):
     rows = toxicity.score_severity(truth.withColumnRenamed("toxic", "label").where("held_out"), model).join(
         truth.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), "id").collect()
     assert np.mean([r.toxic for r in rows if not r.label]) <= 0.03
+    assert np.mean([r.toxic for r in rows if r.label]) >= 0.6
     assert (np.diff(model.thresholds) > 0).all()
 
 

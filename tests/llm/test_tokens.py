@@ -74,13 +74,28 @@ def test_shards_keep_every_piece(spark, monkeypatch):
     assert found.groupby("sequence_id")["length"].sum().max() <= packing.LENGTH
 
 
-def test_coder_round_trip():
+@pytest.mark.parametrize("symbols", [3, 50_000, 90_000])
+def test_coder_round_trip(symbols):
     rng = np.random.default_rng(4)
-    blocks = np.stack([rng.integers(0, 2**16, token_files.BLOCK), np.zeros(token_files.BLOCK, int), np.full(token_files.BLOCK, 2**16 - 1),
-                       rng.zipf(1.3, token_files.BLOCK) % 50_000, np.arange(token_files.BLOCK) % 7])
-    codes = token_files.encode_blocks(blocks)
-    assert (token_files.decode_blocks(codes) == blocks).all()
-    assert len(codes[4]) < token_files.BLOCK / 4
+    block = token_files.BLOCK
+    blocks = np.stack([rng.integers(0, symbols, block), np.zeros(block, int), np.full(block, symbols - 1),
+                       rng.zipf(1.3, block) % symbols, np.arange(block) % 3])
+    frequencies = token_files.Frequencies(np.bincount(blocks.ravel(), minlength=symbols))
+    codes = token_files.encode_blocks(blocks, frequencies)
+    assert (token_files.decode_blocks(codes, frequencies) == blocks).all()
+    assert len(codes[4]) < block / 8
+
+
+def test_pieces_are_encoded_like_the_library():
+    rng, tokenizer = np.random.default_rng(9), library(BYTE)
+    with open(BYTE, encoding="utf-8") as file:
+        encoder = token_files.piece_encoder(file.read())
+    parts = [" ", " ", " ", "  ", "\n", "\t", "a", "the", "The", "'s", "don't", "12", ".", ",", "é", "ß", "\xa0", "\x85", "\x1c", "日本", "🙂",
+             "<", "<|endoftext|>", "ing", "tion", "(", "--"]
+    texts = ["", *("".join(rng.choice(parts, rng.integers(1, 40))) for _ in range(3000)),
+             *(f"ab{chr(c)}cD {chr(c)} x'{chr(c)}" for c in [*range(0x600), *range(0x600, 0x11000, 97)] if not 0xD800 <= c < 0xE000)]
+    for text, ids in zip(texts, encoder.texts(texts), strict=True):
+        assert np.frombuffer(ids.as_py(), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_token_files_round_trip(spark, docs, tmp_path):
