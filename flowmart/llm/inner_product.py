op10_top_products: score a block of candidates as one matrix product

Symptom: The exact search by inner product spends nearly all of its time in Python, and that time grows with queries times candidates.
Evidence: On vectors of similar length the partial bound leaves about 90 % of the pairs. For each of them both vectors were copied to be multiplied, and all pairs were sorted by score, though only 0.2 % reach the query's threshold. This took 340 of 350 ms for 256 queries and 2,048 candidates.
Fix: Multiply the queries and candidates that the bound leaves as one matrix, in floats where these are exact, and sort only pairs that reach the threshold and the query's k-th best score in the block.
Effect: at 0.6 GB of input CPU 237 -> 145 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 7508 -> 964 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 397 -> 40 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 0.6 GB of input CPU 208 -> 141 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -5,7 +5,8 @@ directions of the whole table moves most of every vector's length into its first
 coordinates, so a partial sum over these plus the Cauchy-Schwarz product of the two
 remaining lengths bounds a score from above. Each query first gets a threshold from a
 block of the longest vectors; then it visits only parts whose longest vector could beat
-it, and computes exact products only where the partial bound could.
+it. Exact products are computed for the queries and candidates of a block that the partial
+bound leaves, all together, and only pairs that reach the threshold are sorted.
 """
 
 from collections.abc import Iterator
@@ -56,6 +57,17 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(out.reshape(width, width))[1][:, ::-1].copy()
 
 
+def exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of all pairs, as whole numbers.
+
+    Floats hold whole numbers up to 2**53, and their matrix product is many times faster. The
+    product of the two greatest lengths bounds every sum on the way."""
+    reach = np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    if reach < 2**52:
+        return (queries.astype(float) @ vectors.T.astype(float)).astype(np.int64)
+    return queries @ vectors.T
+
+
 def best_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                least: np.ndarray, axes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query places, candidate places and scores of each query's ``k`` best candidates
@@ -64,8 +76,16 @@ def best_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vect
     rest = np.outer(np.linalg.norm(turned[:, HEAD:], axis=1), np.linalg.norm(candidates[:, HEAD:], axis=1))
     bound = turned[:, :HEAD] @ candidates[:, :HEAD].T + rest
     # one is more than the rounding error of the rotated sums
-    rows, columns = np.nonzero((bound + 1 >= least[:, None]) & (ids != query_ids[:, None]))
-    scores = np.einsum("ij,ij->i", queries[rows], vectors[columns])
+    near = (bound + 1 >= least[:, None]) & (ids != query_ids[:, None])
+    asking, asked = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    products = exact_products(queries[asking], vectors[asked])
+    near, least = near[np.ix_(asking, asked)], least[asking]
+    if len(asked) > k:
+        # a query's k-th best score here leaves few pairs to be sorted
+        lowest = np.where(near, products, np.iinfo(np.int64).min)
+        least = np.maximum(least, np.partition(lowest, -k, axis=1)[:, -k])
+    rows, columns = np.nonzero(near & (products >= least[:, None]))
+    scores, rows, columns = products[rows, columns], asking[rows], asked[columns]
     order = np.lexsort((ids[columns], -scores, rows))
     rows, columns, scores = rows[order], columns[order], scores[order]
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows)

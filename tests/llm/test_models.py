@@ -76,6 +76,22 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert inner_product.top_products(rows.limit(0), rows, 5).count() == 0
 
 
+@pytest.mark.parametrize("step", [1, 2**24])  # products beyond 2**53 are no longer exact as floats
+def test_best_pairs_sort_only_the_best_and_stay_exact(monkeypatch, step):
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-99, 99, (400, 32)) * step + rng.integers(0, 2, (400, 32))
+    vectors[5:9] = vectors[4]
+    ids = np.arange(400) // 2  # every id comes twice
+    sorted_pairs, lexsort = [], np.lexsort
+    monkeypatch.setattr(inner_product.np, "lexsort", lambda keys: sorted_pairs.append(len(keys[0])) or lexsort(keys))
+    places, found, scores = inner_product.best_pairs(ids[:20], vectors[:20], ids, vectors, np.full(20, -np.inf), np.eye(32), 5)
+    assert sorted_pairs[0] < 20 * 10
+    for q in range(20):
+        products = vectors @ vectors[q]
+        best = [i for i in lexsort((ids, -products)) if ids[i] != ids[q]][:5]
+        assert list(found[places == q]) == best and list(scores[places == q]) == list(products[best])
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
              (3, 1, "assistant", "hello"), (4, 0, "user", "other"), (5, 0, None, None), (6, 0, "user", "<|im_end|>")]  # made up
