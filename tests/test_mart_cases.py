@@ -89,6 +89,11 @@ def test_swap_fees_match_by_ordinal_in_multi_hop(spark, tokens):
     assert got[("0xt1", 1)]["user"] == "0xu1"
 
 
+def test_swap_summary_matches_fees_once(spark, sf001):
+    plan = swaps.summary_from(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "transaction_hash" not in plan  # all parts read the stored rows
+
+
 def test_open_positions_exclude_closed_and_ever_liquidated(spark, tokens):
     reg, quotes = tokens
     reg = reg.union(spark.createDataFrame([("0xbbb1", "BTC", None, "btc", "coin", 18, False)], schemas.TOKEN_REGISTRY))
