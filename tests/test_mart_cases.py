@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowmart import schemas
 from flowmart.plans import bridge, lending, peg, swaps, transfers
 from flowmart.plans.dims import pool_dimension, token_dimension
+from flowmart.session import stored
 
 Z = "0x0000000000000000000000000000000000000000"
 E18 = "000000000000000000"
@@ -89,6 +90,21 @@ def test_swap_fees_match_by_ordinal_in_multi_hop(spark, tokens):
     assert got[("0xt1", 1)]["user"] == "0xu1"
 
 
+def test_swaps_and_fees_are_shuffled_once_and_need_a_transaction(spark, tokens):
+    reg, quotes = tokens
+    pools = spark.createDataFrame([("0xp1", "DOL/USDX", "DOL·USDX", "DOL", "USDX")], schemas.POOL_REGISTRY)
+    dims = stored(pool_dimension(pools, reg, quotes))
+    sw = spark.createDataFrame([(tx, log, 5, 1767225600, "0xp1", "0xr", "0xu1", "2" + E18, "0", "0", "1990000")
+                                for tx, log in [("0xt1", 1), ("0xt1", None), ("0xt1", 5), (None, 1)]], schemas.POOL_SWAPS)
+    fees = spark.createDataFrame([(tx, log, 1767225600, "fee", "0xp1", "0xr", None, fee + E18, "0")
+                                  for tx, log, fee in [("0xt1", 2, "3"), ("0xt1", None, "4"), (None, 1, "5"), ("0xt9", 1, "6")]], schemas.POOL_EVENTS)
+    rows = swaps.with_fees(swaps.stage_swaps(sw, dims, deduplicated=True), swaps.stage_fees(fees, dims, deduplicated=True))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # a missing place comes first, and logs without a transaction match none
+    assert {(r.transaction_hash, r.log_index): r.fees_usd for r in rows.collect()} == {
+        ("0xt1", None): 4.0, ("0xt1", 1): 3.0, ("0xt1", 5): None, (None, 1): None}
+
+
 def test_swap_summary_matches_fees_once(spark, sf001):
     plan = swaps.summary_from(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "transaction_hash" not in plan  # all parts read the stored rows
