op7_token_id_output: find each document's start before decoding its ids

Symptom: Reading token files back shuffles all decoded ids, which are larger than the texts they came from.
Evidence: The place of a document in the whole row of ids was added by a join behind the decoder. Spark cannot know the size of its output, so it shuffled 852 of 1415 MB, sorted by file row, to add one number to each.
Fix: Join the number to the compressed file rows, before they are decoded. The other side has one row for some millions of ids. It is broadcast as long as it is below the row limit of lookup joins; above that, only compressed rows are shuffled.
Effect: at 0.6 GB of input CPU 584 -> 613 s, shuffle 1.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3812 -> 3816 s, shuffle 16.90 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 16.22 -> 16.22 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 314 -> 303 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from flowmart.llm.bpe import BYTE_LEVEL_PATTERN, Encoder, encoder, slices
 from flowmart.llm.common import read_table, tokenizer_file, whole_text
+from flowmart.operators.joins import lookup_join
 from flowmart.session import checkpoint_dir
 
 #: Ids in a block, and blocks that are coded side by side, at most.
@@ -309,8 +310,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 whole, lengths = blocks.tobytes(), np.array(row["lengths"])
                 starts = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_pydict({
-                    "part": np.full(len(lengths), row["part"], np.int32), "row": np.full(len(lengths), row["row"], np.int32),
-                    "id": pa.array(row["ids"], batch.schema.field("ids").type.value_type), "within": starts, "n_tokens": lengths,
+                    "id": pa.array(row["ids"], batch.schema.field("ids").type.value_type), "start": row["first"] + starts, "n_tokens": lengths,
                     "ids": pa.array([whole[4 * s:4 * (s + n)] for s, n in zip(starts, lengths, strict=True)], pa.binary())})
 
     # one row for some millions of ids
@@ -318,8 +318,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     total = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
     firsts = files.select("part", "row", total.alias("total")).select(
         "part", "row", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
-    return (files.mapInArrow(run, f"part int, row int, id {kind}, within long, n_tokens long, ids binary")
-            .join(firsts, ["part", "row"]).select("id", (F.col("first") + F.col("within")).alias("start"), "n_tokens", "ids"))
+    # joined to the compressed rows, which are a fraction of the ids
+    return lookup_join(files, firsts, ["part", "row"], "inner").mapInArrow(run, f"id {kind}, start long, n_tokens long, ids binary")
 
 
 def stored_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,6 +109,22 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_decoded_ids_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "LANES", 1)  # several rows a file
+    docs = spark.createDataFrame([(i, f"number {i} " * 400) for i in range(20)] + [(None, "none"), (7, None)], "doc_id long, text string")
+    token_files.write_token_files(docs.coalesce(1), f"{tmp_path}/ids", BYTE)
+    assert spark.read.parquet(f"{tmp_path}/ids").count() > 2
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large files
+    try:
+        found = token_files.read_token_files(spark, f"{tmp_path}/ids")
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rows = sorted(found.collect(), key=lambda r: r.start)
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(22)]
+    assert sorted(r.id for r in rows[1:]) == [r.id for r in rows[1:]] and rows[0].id is None
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encoded(none, WORD).count() == 0
